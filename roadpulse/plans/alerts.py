@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators import alerts as al
 from roadpulse.operators.messages import valid_anomalies
-from roadpulse.plans.common import table, valid_pings
+from roadpulse.plans.common import LOCATED_ANOMALIES_CTE, VALID_PINGS_CTE, haversine_sql, table, valid_pings
 
 RADIUS_M = 1000.0
 
@@ -84,3 +84,71 @@ def link_anomaly_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     top = al.top_ranked(per_link, [F.desc("n_anomalies"), F.asc("link_id")], 20)
     return top.select("rank", "link_id", "n_anomalies", "first_ts", "last_ts")
+
+
+_DIST = haversine_sql("a.lat", "a.lon", "b.board_lat", "b.board_lon")
+
+LOCATE_ANOMALIES_SQL = "WITH" + LOCATED_ANOMALIES_CTE + """
+SELECT kafka_partition, kafka_offset, measure_id, link_id, from_node, to_node, lat, lon FROM located"""
+
+BOARDS_IN_RADIUS_SQL = "WITH" + LOCATED_ANOMALIES_CTE + f"""
+SELECT a.kafka_partition, a.kafka_offset, a.measure_id, a.link_id, a.from_node, a.to_node,
+       b.board_uuid, b.board_id, {_DIST} AS distance_m
+FROM located a CROSS JOIN boards b WHERE {_DIST} <= 1000"""
+
+BOARD_COMMANDS_SQL = "WITH" + LOCATED_ANOMALIES_CTE + f""",
+alerts AS (SELECT a.*, b.* FROM located a CROSS JOIN boards b WHERE {_DIST} <= 1000)
+SELECT kafka_partition, kafka_offset, board_uuid, 'forward' AS direction,
+       board_id || '.' || CAST(from_node AS VARCHAR) || '.' || CAST(to_node AS VARCHAR) AS message FROM alerts
+UNION ALL
+SELECT kafka_partition, kafka_offset, board_uuid, 'reverse' AS direction,
+       board_id || '.' || CAST(to_node AS VARCHAR) || '.' || CAST(from_node AS VARCHAR) AS message FROM alerts"""
+
+ANOMALY_ALERT_COVERAGE_SQL = "WITH" + LOCATED_ANOMALIES_CTE + f""",
+covered AS (SELECT DISTINCT a.measure_id FROM located a CROSS JOIN boards b WHERE {_DIST} <= 1000),
+m AS (SELECT DISTINCT l.measure_id, l.type, c.measure_id IS NOT NULL AS is_covered
+      FROM located l LEFT JOIN covered c USING (measure_id))
+SELECT type, count(DISTINCT measure_id) AS n_anomalies,
+       count(DISTINCT measure_id) FILTER (WHERE is_covered) AS n_covered,
+       count(DISTINCT measure_id) FILTER (WHERE is_covered) / count(DISTINCT measure_id) AS share
+FROM m GROUP BY type
+UNION ALL
+SELECT NULL, count(DISTINCT measure_id), count(DISTINCT measure_id) FILTER (WHERE is_covered),
+       count(DISTINCT measure_id) FILTER (WHERE is_covered) / count(DISTINCT measure_id)
+FROM m"""
+
+_CDIST = haversine_sql("c.lat", "c.lon", "b.board_lat", "b.board_lon")
+
+BOARDS_NEAR_CLOSURES_SQL = "WITH" + LOCATED_ANOMALIES_CTE + f""",
+c AS (SELECT DISTINCT x.*, n.lat, n.lon FROM closures x JOIN road_nodes n ON n.node_id = x.from_node)
+SELECT c.type, c.from_node, c.to_node, c.start_tick, c.duration, c.slowdown,
+       count(b.board_uuid) AS n_boards, min({_CDIST}) AS nearest_m
+FROM c LEFT JOIN boards b ON {_CDIST} <= 1000
+GROUP BY c.type, c.from_node, c.to_node, c.start_tick, c.duration, c.slowdown"""
+
+BOARD_REGISTRY_CHECK_SQL = f"""
+WITH b AS (
+  SELECT r.uuid, r.description, r.status, r.lat, r.lon, n.node_id, n.lat AS nlat, n.lon AS nlon
+  FROM registry_resources r LEFT JOIN road_nodes n ON CAST(n.node_id AS VARCHAR) = r.description
+  WHERE list_contains(r.capabilities, 'traffic_board')
+), p AS (
+  SELECT *, {haversine_sql("lat", "lon", "nlat", "nlon")} AS d,
+         CASE WHEN description IS NULL THEN 'no_id'
+              WHEN node_id IS NULL THEN 'unknown_node'
+              WHEN lat IS NULL OR lon IS NULL THEN 'no_position'
+              WHEN {haversine_sql("lat", "lon", "nlat", "nlon")} > 50 THEN 'misplaced' END AS problem
+  FROM b
+)
+SELECT uuid, description, status, problem, CASE WHEN problem = 'misplaced' THEN d END AS distance_m
+FROM p WHERE problem IS NOT NULL"""
+
+REGISTER_NEW_VEHICLES_SQL = "WITH" + VALID_PINGS_CTE + """
+SELECT DISTINCT vehicle_id AS uuid, 'Car' AS description, ['current_location'] AS capabilities,
+       'active' AS status, -23.0 AS lat, -46.0 AS lon
+FROM pings WHERE vehicle_id NOT IN (SELECT uuid FROM registry_resources WHERE uuid IS NOT NULL)"""
+
+LINK_ANOMALY_RANKING_SQL = "WITH" + LOCATED_ANOMALIES_CTE + """,
+per AS (SELECT link_id, count(DISTINCT measure_id) AS n_anomalies, min(ts) AS first_ts, max(ts) AS last_ts
+        FROM valid_anom GROUP BY link_id),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY n_anomalies DESC, link_id) AS INTEGER) AS rank FROM per)
+SELECT rank, link_id, n_anomalies, first_ts, last_ts FROM r WHERE rank <= 20"""

@@ -10,7 +10,7 @@ from roadpulse.operators import messages as msg
 from roadpulse.operators.alerts import top_ranked
 from roadpulse.operators.model import slow_readings, train_thresholds
 from roadpulse.operators.speeds import TAG_CHUNK, consecutive_steps
-from roadpulse.plans.common import ping_speeds, table, valid_pings
+from roadpulse.plans.common import VALID_PINGS_CTE, ping_speeds, table, valid_pings
 
 
 def select_ping_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,3 +121,114 @@ def closure_detection_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = ["type", "from_node", "to_node", "start_tick", "duration", "slowdown", "link_id"]
     out = j.groupBy(*keys).agg(F.count("tick").alias("n_flagged"), F.min("tick").alias("first_tick"))
     return out.withColumn("delay", F.col("first_tick") - F.col("start_tick"))
+
+
+SELECT_PING_CHANNEL_SQL = r"""
+SELECT delivery_tag, routing_key, body, received_at FROM ping_messages
+WHERE regexp_full_match(routing_key, '[^.]+\.current_location\.simulated')"""
+
+DECODE_PING_MESSAGES_SQL = "WITH" + VALID_PINGS_CTE + """
+SELECT delivery_tag, vehicle_id, tick, link_id, received_at,
+       vehicle_id IS NOT NULL AND tick IS NOT NULL AND link_id IS NOT NULL AS valid
+FROM decoded"""
+
+# Speed-topic records decoded field by field.
+SPEED_RECORDS_CTE = r"""
+sp AS (
+  SELECT kafka_partition, kafka_offset, record_time,
+         CASE WHEN json_valid(record_value) THEN json_extract_string(record_value, '$.edge_id') END AS e,
+         CASE WHEN json_valid(record_value) THEN json_extract_string(record_value, '$.avg_speed') END AS s,
+         CASE WHEN json_valid(record_value) THEN json_extract_string(record_value, '$.timestamp') END AS t,
+         CASE WHEN json_valid(record_value) THEN json_extract_string(record_value, '$.measure_id') END AS measure_id
+  FROM topic_records WHERE topic = 'data_stream'
+), speeds AS (
+  SELECT kafka_partition, kafka_offset, record_time,
+         CASE WHEN regexp_full_match(e, '[+-]?[0-9]+') THEN TRY_CAST(e AS BIGINT) END AS link_id,
+         TRY_CAST(s AS DOUBLE) AS speed, TRY_CAST(t AS TIMESTAMP) AS ts, measure_id
+  FROM sp
+)"""
+
+DECODE_SPEED_MESSAGES_SQL = "WITH" + SPEED_RECORDS_CTE + """
+SELECT kafka_partition, kafka_offset, link_id, speed, ts, measure_id,
+       link_id IS NOT NULL AND speed IS NOT NULL AND measure_id IS NOT NULL AS valid
+FROM speeds"""
+
+DECODE_ANOMALY_MESSAGES_SQL = r"""
+WITH a AS (
+  SELECT kafka_partition, kafka_offset,
+         CASE WHEN json_valid(record_value) THEN json_extract_string(record_value, '$.edgeId') END AS e,
+         CASE WHEN json_valid(record_value) THEN json_extract_string(record_value, '$.timestamp') END AS timestamp,
+         CASE WHEN json_valid(record_value) THEN json_extract_string(record_value, '$.measure_id') END AS measure_id
+  FROM topic_records WHERE topic = 'anomalies'
+), d AS (
+  SELECT kafka_partition, kafka_offset,
+         CASE WHEN regexp_full_match(e, '[+-]?[0-9]+') THEN TRY_CAST(e AS BIGINT) END AS link_id,
+         TRY_CAST(timestamp AS TIMESTAMP) AS ts, timestamp, measure_id
+  FROM a
+)
+SELECT kafka_partition, kafka_offset, link_id, ts, timestamp, measure_id,
+       link_id IS NOT NULL AND ts IS NOT NULL AND measure_id IS NOT NULL AS valid
+FROM d"""
+
+DEDUPE_SPEED_MESSAGES_SQL = "WITH" + SPEED_RECORDS_CTE + """,
+v AS (SELECT * FROM speeds WHERE link_id IS NOT NULL AND speed IS NOT NULL AND measure_id IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY measure_id ORDER BY record_time, kafka_partition, kafka_offset) AS rn,
+             count(*) OVER (PARTITION BY measure_id) AS n_copies FROM v)
+SELECT measure_id, link_id, speed, ts, kafka_offset, n_copies FROM r WHERE rn = 1"""
+
+# Speeds from valid pings paired per vehicle in (tick, delivery_tag) order.
+PING_SPEEDS_CTE = VALID_PINGS_CTE + """,
+ping_pairs AS (
+  SELECT *, tick - LAG(tick) OVER (PARTITION BY vehicle_id ORDER BY tick, delivery_tag) AS dt FROM pings
+), ping_speeds AS (
+  SELECT p.delivery_tag, p.vehicle_id, p.tick, p.link_id, l.length / p.dt AS speed
+  FROM ping_pairs p JOIN road_links l USING (link_id) WHERE p.dt > 0
+), centre AS (
+  SELECT link_id, quantile_cont(speed, 0.5) AS median FROM ping_speeds GROUP BY link_id
+), model AS (
+  SELECT c.link_id, c.median - 3 * 1.4826 * quantile_cont(abs(s.speed - c.median), 0.5) AS lower_threshold
+  FROM ping_speeds s JOIN centre c USING (link_id) GROUP BY c.link_id, c.median
+), slow AS (
+  SELECT s.delivery_tag, s.vehicle_id, s.tick, s.link_id, s.speed, m.lower_threshold
+  FROM ping_speeds s JOIN model m USING (link_id) WHERE s.speed < m.lower_threshold
+)"""
+
+BATCH_SLOW_READINGS_SQL = "WITH" + PING_SPEEDS_CTE + """
+SELECT * FROM slow"""
+
+STALE_PING_REPORT_SQL = "WITH" + VALID_PINGS_CTE + """,
+o AS (SELECT vehicle_id, tick, LAG(tick) OVER (PARTITION BY vehicle_id ORDER BY delivery_tag) AS prev FROM pings)
+SELECT vehicle_id, count(*) AS n_pings, count(*) FILTER (WHERE tick < prev) AS n_late,
+       count(*) FILTER (WHERE tick = prev) AS n_repeat, max(prev - tick) FILTER (WHERE tick < prev) AS max_step_back
+FROM o GROUP BY vehicle_id"""
+
+HIGH_TRAFFIC_LINKS_SQL = "WITH" + VALID_PINGS_CTE + """,
+per_link AS (
+  SELECT link_id, count(DISTINCT vehicle_id) AS n_vehicles, count(*) AS n_pings
+  FROM pings JOIN road_links USING (link_id) GROUP BY link_id
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY n_vehicles DESC, n_pings DESC, link_id) AS INTEGER) AS rank
+  FROM per_link
+)
+SELECT r.rank, r.link_id, l.from_node, l.to_node, r.n_vehicles, r.n_pings
+FROM ranked r JOIN road_links l USING (link_id) WHERE r.rank <= 50"""
+
+VEHICLE_TRAVEL_SUMMARY_SQL = "WITH" + VALID_PINGS_CTE + """,
+d AS (SELECT DISTINCT vehicle_id, tick, link_id FROM pings),
+s AS (SELECT *, tick - LAG(tick) OVER (PARTITION BY vehicle_id ORDER BY tick, link_id) AS dt FROM d),
+moved AS (SELECT s.vehicle_id, count(*) AS n_steps, sum(coalesce(l.length, 0.0)) AS distance
+          FROM s LEFT JOIN road_links l USING (link_id) WHERE s.dt > 0 GROUP BY s.vehicle_id),
+per AS (SELECT vehicle_id, count(*) AS n_pings, min(tick) AS first_tick, max(tick) AS last_tick,
+               count(DISTINCT link_id) AS n_links FROM d GROUP BY vehicle_id)
+SELECT p.vehicle_id, p.n_pings, p.first_tick, p.last_tick, p.n_links,
+       coalesce(m.n_steps, 0) AS n_steps, coalesce(m.distance, 0.0) AS distance
+FROM per p LEFT JOIN moved m USING (vehicle_id)"""
+
+CLOSURE_DETECTION_DELAY_SQL = "WITH" + PING_SPEEDS_CTE + """,
+c AS (SELECT DISTINCT * FROM closures),
+link_of AS (SELECT from_node, to_node, min(link_id) AS link_id FROM road_links GROUP BY from_node, to_node),
+m AS (SELECT c.*, k.link_id FROM c JOIN link_of k USING (from_node, to_node))
+SELECT m.type, m.from_node, m.to_node, m.start_tick, m.duration, m.slowdown, m.link_id,
+       count(s.tick) AS n_flagged, min(s.tick) AS first_tick, min(s.tick) - m.start_tick AS delay
+FROM m LEFT JOIN slow s ON s.link_id = m.link_id AND s.tick >= m.start_tick AND s.tick < m.start_tick + m.duration
+GROUP BY m.type, m.from_node, m.to_node, m.start_tick, m.duration, m.slowdown, m.link_id"""

@@ -9,7 +9,7 @@ from roadpulse.operators.history import flatten_history, history_rejects
 from roadpulse.operators.model import robust_spread as _robust_spread
 from roadpulse.operators.model import speed_profile as _speed_profile
 from roadpulse.operators.model import train_thresholds, train_thresholds_approx
-from roadpulse.plans.common import history_speeds, history_steps, table
+from roadpulse.plans.common import HISTORY_SPEEDS_CTE, history_speeds, history_steps, table
 
 
 def flatten_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,3 +60,41 @@ def approx_link_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = train_thresholds_approx(history_speeds(spark, tables_dir))
     return m.select("link_id", "n_speeds", F.col("median").alias("median_speed"), "mad",
                     "lower_threshold", "upper_threshold")
+
+
+FLATTEN_HISTORY_SQL = "WITH" + HISTORY_SPEEDS_CTE + """
+SELECT vehicle_id, seq, date, tick, link_id FROM flat WHERE tick IS NOT NULL AND link_id IS NOT NULL"""
+
+PING_STEPS_SQL = "WITH" + HISTORY_SPEEDS_CTE + """
+SELECT vehicle_id, tick, link_id, prev_tick, dt FROM steps"""
+
+LINK_SPEEDS_SQL = "WITH" + HISTORY_SPEEDS_CTE + """
+SELECT vehicle_id, tick, link_id, dt, length, speed FROM speeds"""
+
+SPEED_PROFILE_SQL = "WITH" + HISTORY_SPEEDS_CTE + """
+SELECT link_id, count(*) AS n_speeds, quantile_cont(speed, 0.5) AS median_speed, avg(speed) AS mean_speed
+FROM speeds GROUP BY link_id"""
+
+ROBUST_SPREAD_SQL = "WITH" + HISTORY_SPEEDS_CTE + """,
+centre AS (SELECT link_id, date, count(*) AS n_speeds, quantile_cont(speed, 0.5) AS median
+           FROM speeds GROUP BY link_id, date)
+SELECT c.link_id, c.date, c.n_speeds, c.median, 1.4826 * quantile_cont(abs(s.speed - c.median), 0.5) AS mad
+FROM speeds s JOIN centre c USING (link_id, date)
+GROUP BY c.link_id, c.date, c.n_speeds, c.median"""
+
+TRAIN_LINK_THRESHOLDS_SQL = "WITH" + HISTORY_SPEEDS_CTE + """,
+centre AS (SELECT link_id, quantile_cont(speed, 0.5) AS median FROM speeds GROUP BY link_id),
+spread AS (SELECT c.link_id, c.median, 1.4826 * quantile_cont(abs(s.speed - c.median), 0.5) AS mad
+           FROM speeds s JOIN centre c USING (link_id) GROUP BY c.link_id, c.median)
+SELECT link_id, mad, median - 3 * mad AS lower_threshold, median + 3 * mad AS upper_threshold FROM spread"""
+
+LINK_SPEED_REJECTS_SQL = "WITH" + HISTORY_SPEEDS_CTE + """
+SELECT r.vehicle_id, CAST(r.seq AS INTEGER) AS seq, r.e.tick AS tick_text, r.e.nodeID AS node_id,
+       CASE WHEN NOT coalesce(TRY_CAST(trim(r.e.tick) AS DECIMAL(38, 6))
+                              = floor(TRY_CAST(trim(r.e.tick) AS DECIMAL(38, 6))), false) THEN 'bad_tick'
+            WHEN r.e.nodeID IS NULL THEN 'null_link'
+            ELSE 'unknown_link' END AS reason
+FROM raw r LEFT JOIN road_links l ON l.link_id = CAST(trunc(r.e.nodeID) AS BIGINT)
+WHERE NOT coalesce(TRY_CAST(trim(r.e.tick) AS DECIMAL(38, 6))
+                   = floor(TRY_CAST(trim(r.e.tick) AS DECIMAL(38, 6))), false)
+   OR r.e.nodeID IS NULL OR l.link_id IS NULL"""
