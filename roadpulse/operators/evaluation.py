@@ -7,12 +7,15 @@ identical rows are real repeats and are never de-duplicated.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadpulse.functions.shipping import ship_module
+
+ship_module(__name__)
+
 ARRIVAL_COLUMNS = ["hour", "minute", "last_tick", "type", "trip_id", "last_link", "duration", "distance"]
 # Round files: <scenario>/rounds/round_<n>.csv; concatenated copies beside them are skipped.
 ROUND_FILE = r"^([^/]+)/rounds/round_([0-9]+)\.csv$"
@@ -107,37 +110,37 @@ def scenario_deltas(arrivals: DataFrame, before: str = "events_scenario", after:
                     (F.col("_dist_boards") - F.col("_dist_events")).alias("delta_distance"))
 
 
-def _uniform(*cols: Column) -> Column:
-    """A uniform number in (0, 1) from a hash of the columns; the same every run."""
-    bits = F.pmod(F.xxhash64(*cols), F.lit(1 << 53)).cast("double")
-    return (bits + F.lit(0.5)) / F.lit(float(1 << 53))
-
-
-def _poisson(k: Column, u: Column, u2: Column, exact_below: float = 30.0) -> Column:
-    """A Poisson(k) draw from uniforms: inverse CDF for small k, rounded normal otherwise."""
-    steps = F.ceil(k + F.lit(10.0) * F.sqrt(k) + F.lit(10.0)).cast("int")
-    init = F.struct(F.lit(0).alias("x"), F.exp(-k).alias("p"), F.exp(-k).alias("c"))
+def _replicate_means(pdf, n_boot: int, block_size: int, seed: int):
+    """Poisson-bootstrap replicate means for one (scenario, measure, block) group of pooled values."""
+    import zlib
 
-    def step(acc, i):
-        p = acc["p"] * k / i
-        return F.when(acc["c"] < u, F.struct(i.alias("x"), p.alias("p"), (acc["c"] + p).alias("c"))) \
-                .otherwise(acc)
+    import numpy as np
+    import pandas as pd
 
-    exact = F.aggregate(F.sequence(F.lit(1), steps), init, step)["x"].cast("double")
-    z = F.sqrt(F.lit(-2.0) * F.log(u)) * F.cos(F.lit(2 * math.pi) * u2)
-    normal = F.greatest(F.lit(0.0), F.round(k + F.sqrt(k) * z))
-    return F.when(k < F.lit(exact_below), exact).otherwise(normal)
+    pdf = pdf.sort_values("value", kind="mergesort")
+    scenario, measure, block = pdf["scenario"].iat[0], pdf["measure"].iat[0], int(pdf["block"].iat[0])
+    reps = np.arange(block * block_size, min(n_boot, (block + 1) * block_size))
+    rng = np.random.default_rng(zlib.crc32(f"{scenario}|{measure}|{block}|{seed}".encode()))
+    values = pdf["value"].to_numpy(dtype="float64")
+    weights = rng.poisson(pdf["k"].to_numpy(dtype="float64")[None, :], size=(len(reps), len(values)))
+    totals = weights.sum(axis=1).astype("float64")
+    with np.errstate(invalid="ignore", divide="ignore"):
+        means = (weights @ values) / totals
+    return pd.DataFrame({"scenario": scenario, "measure": measure, "rep": reps.astype("int32"),
+                         "rep_mean": means})
 
 
 def bootstrap_intervals(arrivals: DataFrame, measures: Sequence[str] = ("duration", "distance"),
-                        n_boot: int = 1000, level: float = 0.95, seed: int = 17) -> DataFrame:
+                        n_boot: int = 1000, level: float = 0.95, seed: int = 17, block_size: int = 50
+                        ) -> DataFrame:
     """Percentile-bootstrap interval of each scenario's mean, per measure.
 
     Poisson bootstrap: every row gets an independent Poisson(1) weight per
     replicate. Rows with equal values are pooled first -- the sum of k
-    Poisson(1) weights is Poisson(k) -- so the work is distinct values x
-    replicates, not rows x replicates. Weights come from hashes of (scenario,
-    measure, value, replicate, seed), so reruns give the same interval.
+    Poisson(1) weights is Poisson(k) -- so the work grows with distinct values,
+    not rows. Replicates are split into blocks; each (scenario, measure, block)
+    group draws its weights with NumPy from a seed derived from the group, so
+    reruns give the same interval and blocks run in parallel.
     """
     vals = None
     for m in measures:
@@ -146,13 +149,14 @@ def bootstrap_intervals(arrivals: DataFrame, measures: Sequence[str] = ("duratio
     vals = vals.filter(F.col("value").isNotNull())
     stats = vals.groupBy("scenario", "measure").agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"))
     counts = vals.groupBy("scenario", "measure", "value").agg(F.count(F.lit(1)).cast("double").alias("k"))
-    reps = counts.withColumn("rep", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))))
-    u1 = _uniform(F.col("scenario"), F.col("measure"), F.col("value"), F.col("rep"), F.lit(seed))
-    u2 = _uniform(F.col("scenario"), F.col("measure"), F.col("value"), F.col("rep"), F.lit(seed + 1))
-    reps = reps.withColumn("w", _poisson(F.col("k"), u1, u2))
-    rep_means = (reps.groupBy("scenario", "measure", "rep")
-                 .agg((F.sum(F.col("w") * F.col("value")) / F.sum("w")).alias("rep_mean"))
-                 .filter(F.col("rep_mean").isNotNull()))
+    n_blocks = -(-n_boot // block_size)
+    blocks = counts.sparkSession.range(n_blocks).select(F.col("id").cast("int").alias("block"))
+    # The block table has a fixed, small number of rows.
+    work = counts.crossJoin(F.broadcast(blocks))
+    rep_means = (work.groupBy("scenario", "measure", "block")
+                 .applyInPandas(lambda pdf: _replicate_means(pdf, n_boot, block_size, seed),
+                                "scenario string, measure string, rep int, rep_mean double")
+                 .filter(F.col("rep_mean").isNotNull() & ~F.isnan("rep_mean")))
     alpha = (1 - level) / 2
     bounds = rep_means.groupBy("scenario", "measure").agg(
         F.percentile("rep_mean", F.array(F.lit(alpha), F.lit(1 - alpha))).alias("_q"))
