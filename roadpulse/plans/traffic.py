@@ -141,7 +141,7 @@ sp AS (
          CASE WHEN json_valid(record_value) THEN json_extract_string(record_value, '$.timestamp') END AS t,
          CASE WHEN json_valid(record_value) THEN json_extract_string(record_value, '$.measure_id') END AS measure_id
   FROM topic_records WHERE topic = 'data_stream'
-), speeds AS (
+), speed_records AS (
   SELECT kafka_partition, kafka_offset, record_time,
          CASE WHEN regexp_full_match(e, '[+-]?[0-9]+') THEN TRY_CAST(e AS BIGINT) END AS link_id,
          TRY_CAST(s AS DOUBLE) AS speed, TRY_CAST(t AS TIMESTAMP) AS ts, measure_id
@@ -151,7 +151,7 @@ sp AS (
 DECODE_SPEED_MESSAGES_SQL = "WITH" + SPEED_RECORDS_CTE + """
 SELECT kafka_partition, kafka_offset, link_id, speed, ts, measure_id,
        link_id IS NOT NULL AND speed IS NOT NULL AND measure_id IS NOT NULL AS valid
-FROM speeds"""
+FROM speed_records"""
 
 DECODE_ANOMALY_MESSAGES_SQL = r"""
 WITH a AS (
@@ -171,7 +171,7 @@ SELECT kafka_partition, kafka_offset, link_id, ts, timestamp, measure_id,
 FROM d"""
 
 DEDUPE_SPEED_MESSAGES_SQL = "WITH" + SPEED_RECORDS_CTE + """,
-v AS (SELECT * FROM speeds WHERE link_id IS NOT NULL AND speed IS NOT NULL AND measure_id IS NOT NULL),
+v AS (SELECT * FROM speed_records WHERE link_id IS NOT NULL AND speed IS NOT NULL AND measure_id IS NOT NULL),
 r AS (SELECT *, row_number() OVER (PARTITION BY measure_id ORDER BY record_time, kafka_partition, kafka_offset) AS rn,
              count(*) OVER (PARTITION BY measure_id) AS n_copies FROM v)
 SELECT measure_id, link_id, speed, ts, kafka_offset, n_copies FROM r WHERE rn = 1"""
