@@ -12,6 +12,7 @@ from roadpulse.session import build_session  # noqa: E402
 def spark():
     session = build_session("local[4]", "roadpulse-tests", {
         "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     })
     session.sparkContext.setLogLevel("ERROR")
