@@ -21,6 +21,11 @@ DEFAULT_CAR_LAT = -23.0
 DEFAULT_CAR_LON = -46.0
 
 
+def locate_boards(node_ids: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Coordinates of the nodes chosen for boards (``node_id`` column); unknown ids drop out."""
+    return nodes.join(node_ids.select("node_id").distinct(), "node_id", "left_semi")
+
+
 def traffic_boards(registry: DataFrame) -> DataFrame:
     """Usable boards: board capability, an id (the description) and a position. Status is ignored."""
     return (registry.filter(F.array_contains("capabilities", BOARD_CAPABILITY)
