@@ -152,3 +152,18 @@ per AS (SELECT link_id, count(DISTINCT measure_id) AS n_anomalies, min(ts) AS fi
         FROM valid_anom GROUP BY link_id),
 r AS (SELECT *, CAST(row_number() OVER (ORDER BY n_anomalies DESC, link_id) AS INTEGER) AS rank FROM per)
 SELECT rank, link_id, n_anomalies, first_ts, last_ts FROM r WHERE rank <= 20"""
+
+
+def locate_boards_on_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Network coordinates of the nodes that registered boards name, with the board's own position."""
+    regs = table(spark, tables_dir, "registry_resources") \
+        .filter(F.array_contains("capabilities", al.BOARD_CAPABILITY) & F.col("description").isNotNull())
+    ids = regs.select(F.col("description").try_cast("bigint").alias("node_id")).filter(F.col("node_id").isNotNull())
+    nodes = al.locate_boards(ids, table(spark, tables_dir, "road_nodes"))
+    return nodes.select("node_id", "lat", "lon")
+
+
+LOCATE_BOARDS_ON_NETWORK_SQL = """
+SELECT node_id, lat, lon FROM road_nodes
+WHERE node_id IN (SELECT TRY_CAST(description AS BIGINT) FROM registry_resources
+                  WHERE list_contains(capabilities, 'traffic_board') AND description IS NOT NULL)"""

@@ -28,6 +28,7 @@ QUERIES = {
     "approx_distinct_vehicles_per_link": traffic.approx_distinct_vehicles_per_link,
     "vehicle_travel_summary": traffic.vehicle_travel_summary,
     "closure_detection_delay": traffic.closure_detection_delay,
+    "ping_message_rejects": traffic.ping_message_rejects,
     # alerts and registry
     "locate_anomalies": alerts.locate_anomalies,
     "boards_in_radius": alerts.boards_in_radius,
@@ -38,6 +39,7 @@ QUERIES = {
     "publish_board_registry": alerts.publish_board_registry,
     "register_new_vehicles": alerts.register_new_vehicles,
     "link_anomaly_ranking": alerts.link_anomaly_ranking,
+    "locate_boards_on_network": alerts.locate_boards_on_network,
     # demand
     "trips_in_network": demand.trips_in_network,
     "exclude_trips": demand.exclude_trips,

@@ -232,3 +232,19 @@ SELECT m.type, m.from_node, m.to_node, m.start_tick, m.duration, m.slowdown, m.l
        count(s.tick) AS n_flagged, min(s.tick) AS first_tick, min(s.tick) - m.start_tick AS delay
 FROM m LEFT JOIN slow s ON s.link_id = m.link_id AND s.tick >= m.start_tick AND s.tick < m.start_tick + m.duration
 GROUP BY m.type, m.from_node, m.to_node, m.start_tick, m.duration, m.slowdown, m.link_id"""
+
+
+def ping_message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Simulated-location messages that cannot be used, with the reason, for quarantine."""
+    d = msg.ping_rejects(table(spark, tables_dir, "ping_messages"))
+    return d.select("delivery_tag", "routing_key", "body", "received_at", "reason")
+
+
+PING_MESSAGE_REJECTS_SQL = "WITH" + VALID_PINGS_CTE + """
+SELECT d.delivery_tag, c.routing_key, c.body, d.received_at,
+       CASE WHEN d.vehicle_id IS NULL AND d.tick IS NULL AND d.link_id IS NULL THEN 'unparsable'
+            WHEN d.vehicle_id IS NULL THEN 'no_vehicle'
+            WHEN d.tick IS NULL THEN 'bad_tick'
+            ELSE 'bad_link' END AS reason
+FROM decoded d JOIN ch c USING (delivery_tag)
+WHERE d.vehicle_id IS NULL OR d.tick IS NULL OR d.link_id IS NULL"""
