@@ -28,22 +28,24 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], chun
     """Add ``prefix + c`` for each ``carry`` column: its value on the previous row of the key.
 
     ``order`` must give a total order within a key, and ``chunk`` must be
-    non-decreasing along it. The first row of a key gets nulls.
+    non-decreasing along it. The first row of a key gets nulls. One window
+    pass per (key, chunk) yields both the in-chunk predecessor and each
+    chunk's last row; the chunk ends (one row per chunk) are paired across
+    chunks and joined back.
     """
     d = df.withColumn(_CHUNK, chunk)
     within = Window.partitionBy(*keys, _CHUNK).orderBy(*order)
     carried = F.struct(*_cols(carry))
-    d = d.withColumn("_prev_in", F.lag(carried).over(within))
-
-    last = (d.groupBy(*keys, _CHUNK)
-            .agg(F.max_by(carried, F.struct(*_cols(order))).alias("_last")))
+    d = (d.withColumn("_prev_in", F.lag(carried).over(within))
+          .withColumn("_is_last", F.lead(F.lit(1)).over(within).isNull()))
+    ends = d.filter("_is_last").select(*keys, _CHUNK, carried.alias("_last"))
     across = Window.partitionBy(*keys).orderBy(_CHUNK)
-    prior = last.select(*keys, _CHUNK, F.lag("_last").over(across).alias("_prev_chunk"))
+    prior = ends.select(*keys, _CHUNK, F.lag("_last").over(across).alias("_prev_chunk"))
 
     d = d.join(prior, [*keys, _CHUNK], "inner")
     prev = F.coalesce(F.col("_prev_in"), F.col("_prev_chunk"))
     d = d.select("*", *[prev.getField(c).alias(prefix + c) for c in carry])
-    return d.drop("_prev_in", "_prev_chunk", _CHUNK)
+    return d.drop("_prev_in", "_prev_chunk", "_is_last", _CHUNK)
 
 
 def with_running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column,

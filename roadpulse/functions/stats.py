@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Scale that makes the median absolute deviation a consistent estimator of the
@@ -24,17 +24,20 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def median_and_mad(df: DataFrame, keys: Sequence[str], value: str, scale: float = MAD_SCALE) -> DataFrame:
-    """Per group: n, exact median (even counts average the middle two), scaled MAD and mean."""
+    """Per group: n, exact median (even counts average the middle two), scaled MAD and mean.
+
+    The median reaches each (group, value) count through a window over the
+    group, and the MAD aggregate then runs on the same partitioning, so the
+    counts are produced once and shuffled once.
+    """
     counts = value_counts(df.filter(F.col(value).isNotNull()), keys, value)
-    centre = counts.groupBy(*keys).agg(
+    group = Window.partitionBy(*keys)
+    counts = counts.withColumn("_median", F.percentile(F.col(value), F.lit(0.5), F.col("_w")).over(group))
+    spread = counts.groupBy(*keys).agg(
         F.sum("_w").alias("n"),
-        F.percentile(F.col(value), F.lit(0.5), F.col("_w")).alias("median"),
-        (F.sum(F.col(value) * F.col("_w")) / F.sum("_w")).alias("mean"))
-    spread = (counts.join(centre, list(keys))
-              .groupBy(*keys)
-              .agg(F.first("n").alias("n"), F.first("median").alias("median"), F.first("mean").alias("mean"),
-                   F.percentile(F.abs(F.col(value) - F.col("median")), F.lit(0.5), F.col("_w"))
-                   .alias("_mad_raw")))
+        F.first("_median").alias("median"),
+        (F.sum(F.col(value) * F.col("_w")) / F.sum("_w")).alias("mean"),
+        F.percentile(F.abs(F.col(value) - F.col("_median")), F.lit(0.5), F.col("_w")).alias("_mad_raw"))
     return spread.withColumn("mad", F.lit(scale) * F.col("_mad_raw")).drop("_mad_raw")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadpulse.operators.history import distinct_entries, flatten_history
 from roadpulse.operators.messages import valid_pings as _valid_pings
 from roadpulse.operators.speeds import consecutive_steps, link_speeds
+from roadpulse.session import checkpoint_root
 from roadpulse.sources.tables import read_table
 
 
@@ -14,14 +15,31 @@ def table(spark: SparkSession, tables_dir: str, name: str, row_key: bool = False
     return read_table(spark, tables_dir, name, row_key=row_key)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from there.
+
+    Used where a parsed input is read more than once by one plan (the
+    skew-safe pairing reads its input twice): raw messages are then parsed
+    once, and later reads hit a narrow, already-decoded table.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def ping_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid pings reduced to the columns pairing needs, decoded once."""
+    return materialize(valid_pings(spark, tables_dir)
+                       .select("delivery_tag", "vehicle_id", "tick", "link_id", "received_at"))
+
+
 def valid_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid simulated location pings: delivery_tag, vehicle_id, tick, link_id, received_at, ..."""
     return _valid_pings(table(spark, tables_dir, "ping_messages"))
 
 
 def history_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """De-duplicated (vehicle, tick, link) history entries with their date."""
-    return distinct_entries(flatten_history(table(spark, tables_dir, "location_history")))
+    """De-duplicated (vehicle, tick, link) history entries with their date, decoded once."""
+    return materialize(distinct_entries(flatten_history(table(spark, tables_dir, "location_history"))))
 
 
 def history_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +53,7 @@ def history_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ping_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Speeds from valid pings paired per vehicle by (tick, delivery_tag)."""
-    steps = consecutive_steps(valid_pings(spark, tables_dir), order=("tick", "delivery_tag"))
+    steps = consecutive_steps(ping_points(spark, tables_dir), order=("tick", "delivery_tag"))
     return link_speeds(steps, table(spark, tables_dir, "road_links"))
 
 

@@ -10,7 +10,7 @@ from roadpulse.operators import messages as msg
 from roadpulse.operators.alerts import top_ranked
 from roadpulse.operators.model import slow_readings, train_thresholds
 from roadpulse.operators.speeds import TAG_CHUNK, consecutive_steps
-from roadpulse.plans.common import VALID_PINGS_CTE, ping_speeds, table, valid_pings
+from roadpulse.plans.common import VALID_PINGS_CTE, materialize, ping_points, ping_speeds, table, valid_pings
 
 
 def select_ping_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def dedupe_speed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_slow_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ping readings below their link's lower threshold, thresholds trained on the same speeds."""
-    speeds = ping_speeds(spark, tables_dir)
+    speeds = materialize(ping_speeds(spark, tables_dir))
     model = train_thresholds(speeds)
     return slow_readings(speeds, model).select("delivery_tag", "vehicle_id", "tick", "link_id", "speed",
                                                "lower_threshold")
@@ -65,7 +65,7 @@ def batch_slow_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stale_ping_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vehicle: pings delivered out of tick order or repeating the previous tick."""
-    p = valid_pings(spark, tables_dir).select("vehicle_id", "delivery_tag", "tick")
+    p = ping_points(spark, tables_dir).select("vehicle_id", "delivery_tag", "tick")
     d = with_previous(p, ["vehicle_id"], ["delivery_tag"], range_chunk("delivery_tag", TAG_CHUNK), ["tick"])
     late = F.col("tick") < F.col("prev_tick")
     return d.groupBy("vehicle_id").agg(
@@ -95,7 +95,7 @@ def approx_distinct_vehicles_per_link(spark: SparkSession, tables_dir: str) -> D
 
 def vehicle_travel_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vehicle: distinct pings, tick span, links visited, forward steps and distance."""
-    p = valid_pings(spark, tables_dir).select("vehicle_id", "tick", "link_id").distinct()
+    p = materialize(ping_points(spark, tables_dir).select("vehicle_id", "tick", "link_id").distinct())
     per_vehicle = p.groupBy("vehicle_id").agg(
         F.count(F.lit(1)).alias("n_pings"), F.min("tick").alias("first_tick"), F.max("tick").alias("last_tick"),
         F.count_distinct("link_id").alias("n_links"))
