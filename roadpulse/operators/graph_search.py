@@ -1,0 +1,126 @@
+"""Per-source graph searches run inside one block of sources (see ``graph.per_source_blocks``).
+
+Each function receives the block's work rows and its copy of the arcs as
+pandas frames and returns result rows; Spark spreads the blocks over tasks.
+"""
+
+from __future__ import annotations
+
+import heapq
+from collections import deque
+
+import numpy as np
+import pandas as pd
+
+from roadpulse.functions.shipping import ship_module
+
+ship_module(__name__)
+
+
+class Adjacency:
+    """Compressed adjacency of an arc list: vertex ids, row offsets, targets and weights."""
+
+    def __init__(self, a: np.ndarray, b: np.ndarray, w: np.ndarray | None = None):
+        self.ids = np.unique(np.concatenate([a, b])) if len(a) else np.array([], dtype="int64")
+        ai = np.searchsorted(self.ids, a)
+        bi = np.searchsorted(self.ids, b)
+        order = np.argsort(ai, kind="mergesort")
+        self.target = bi[order]
+        self.weight = (w[order] if w is not None else np.ones(len(order))).astype("float64")
+        self.offset = np.concatenate([[0], np.cumsum(np.bincount(ai, minlength=len(self.ids)))])
+
+    def index(self, node: int) -> int | None:
+        i = int(np.searchsorted(self.ids, node))
+        return i if i < len(self.ids) and self.ids[i] == node else None
+
+    def neighbours(self, i: int):
+        lo, hi = self.offset[i], self.offset[i + 1]
+        return self.target[lo:hi], self.weight[lo:hi]
+
+
+def hops_from(adj: Adjacency, start: int) -> dict[int, int]:
+    dist = {start: 0}
+    queue = deque([start])
+    while queue:
+        u = queue.popleft()
+        for v in adj.neighbours(u)[0]:
+            v = int(v)
+            if v not in dist:
+                dist[v] = dist[u] + 1
+                queue.append(v)
+    return dist
+
+
+def costs_from(adj: Adjacency, start: int) -> dict[int, float]:
+    dist = {start: 0.0}
+    heap = [(0.0, start)]
+    while heap:
+        d, u = heapq.heappop(heap)
+        if d > dist[u]:
+            continue
+        targets, weights = adj.neighbours(u)
+        for v, w in zip(targets.tolist(), weights.tolist()):
+            nd = d + w
+            if nd < dist.get(v, np.inf):
+                dist[v] = nd
+                heapq.heappush(heap, (nd, v))
+    return dist
+
+
+def pair_hops(work: pd.DataFrame, arcs: pd.DataFrame) -> pd.DataFrame:
+    """Fewest arcs for each (src, dst) work row; unreachable pairs are left out."""
+    adj = Adjacency(arcs["a"].to_numpy("int64"), arcs["b"].to_numpy("int64"))
+    out = []
+    for src, group in work.groupby("src"):
+        s = adj.index(int(src))
+        dist = hops_from(adj, s) if s is not None else {}
+        for dst in group["dst"].tolist():
+            if dst == src:
+                out.append((src, dst, 0))
+                continue
+            d = adj.index(int(dst))
+            if d is not None and d in dist:
+                out.append((src, dst, dist[d]))
+    return pd.DataFrame(out, columns=["src", "dst", "hops"]).astype("int64")
+
+
+def pair_costs(work: pd.DataFrame, arcs: pd.DataFrame) -> pd.DataFrame:
+    """Least length and least time for each (src, dst); null when no path (time uses arcs with a time)."""
+    a, b = arcs["a"].to_numpy("int64"), arcs["b"].to_numpy("int64")
+    by_length = Adjacency(a, b, arcs["length"].to_numpy("float64"))
+    timed = arcs["time"].notna().to_numpy()
+    by_time = Adjacency(a[timed], b[timed], arcs["time"].to_numpy("float64")[timed])
+    rows = []
+    for src, group in work.groupby("src"):
+        found = []
+        for adj in (by_length, by_time):
+            s = adj.index(int(src))
+            found.append((adj, costs_from(adj, s) if s is not None else {}))
+        for dst in group["dst"].tolist():
+            vals = []
+            for adj, dist in found:
+                if dst == src:
+                    vals.append(0.0)
+                    continue
+                d = adj.index(int(dst))
+                vals.append(dist.get(d) if d is not None else None)
+            rows.append((src, dst, vals[0], vals[1]))
+    return pd.DataFrame(rows, columns=["src", "dst", "min_length", "min_time"]).astype(
+        {"src": "int64", "dst": "int64", "min_length": "float64", "min_time": "float64"})
+
+
+def components_of(work: pd.DataFrame, arcs: pd.DataFrame) -> pd.DataFrame:
+    """For each work vertex: the smallest id among vertices it reaches and that reach it back."""
+    a, b = arcs["a"].to_numpy("int64"), arcs["b"].to_numpy("int64")
+    fwd, bwd = Adjacency(a, b), Adjacency(b, a)
+    rows = []
+    for v in work["src"].tolist():
+        i = fwd.index(int(v))
+        if i is None:
+            rows.append((v, v))
+            continue
+        ahead = {int(fwd.ids[k]) for k in hops_from(fwd, i)}
+        j = bwd.index(int(v))
+        behind = {int(bwd.ids[k]) for k in hops_from(bwd, j)}
+        rows.append((v, min(ahead & behind)))
+    return pd.DataFrame(rows, columns=["node", "component"]).astype("int64")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadpulse.operators.history import distinct_entries, flatten_history
 from roadpulse.operators.messages import valid_pings as _valid_pings
 from roadpulse.operators.speeds import consecutive_steps, link_speeds
-from roadpulse.session import checkpoint_root
+from roadpulse.session import scratch_dir
 from roadpulse.sources.tables import read_table
 
 
@@ -22,8 +22,10 @@ def materialize(df: DataFrame) -> DataFrame:
     skew-safe pairing reads its input twice): raw messages are then parsed
     once, and later reads hit a narrow, already-decoded table.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_dir(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def ping_points(spark: SparkSession, tables_dir: str) -> DataFrame:
