@@ -25,26 +25,29 @@ class Adjacency:
         ai = np.searchsorted(self.ids, a)
         bi = np.searchsorted(self.ids, b)
         order = np.argsort(ai, kind="mergesort")
-        self.target = bi[order]
-        self.weight = (w[order] if w is not None else np.ones(len(order))).astype("float64")
-        self.offset = np.concatenate([[0], np.cumsum(np.bincount(ai, minlength=len(self.ids)))])
+        target = bi[order]
+        weight = (w[order] if w is not None else np.ones(len(order))).astype("float64")
+        offset = np.concatenate([[0], np.cumsum(np.bincount(ai, minlength=len(self.ids)))]).tolist()
+        # Plain lists: the searches below walk them element by element.
+        targets, weights = target.tolist(), weight.tolist()
+        self.out = [targets[offset[i]:offset[i + 1]] for i in range(len(self.ids))]
+        self.out_w = [weights[offset[i]:offset[i + 1]] for i in range(len(self.ids))]
 
     def index(self, node: int) -> int | None:
         i = int(np.searchsorted(self.ids, node))
         return i if i < len(self.ids) and self.ids[i] == node else None
 
     def neighbours(self, i: int):
-        lo, hi = self.offset[i], self.offset[i + 1]
-        return self.target[lo:hi], self.weight[lo:hi]
+        return self.out[i], self.out_w[i]
 
 
 def hops_from(adj: Adjacency, start: int) -> dict[int, int]:
     dist = {start: 0}
     queue = deque([start])
+    out = adj.out
     while queue:
         u = queue.popleft()
-        for v in adj.neighbours(u)[0]:
-            v = int(v)
+        for v in out[u]:
             if v not in dist:
                 dist[v] = dist[u] + 1
                 queue.append(v)
@@ -59,7 +62,7 @@ def costs_from(adj: Adjacency, start: int) -> dict[int, float]:
         if d > dist[u]:
             continue
         targets, weights = adj.neighbours(u)
-        for v, w in zip(targets.tolist(), weights.tolist()):
+        for v, w in zip(targets, weights):
             nd = d + w
             if nd < dist.get(v, np.inf):
                 dist[v] = nd
@@ -119,8 +122,7 @@ def components_of(work: pd.DataFrame, arcs: pd.DataFrame) -> pd.DataFrame:
         if i is None:
             rows.append((v, v))
             continue
-        ahead = {int(fwd.ids[k]) for k in hops_from(fwd, i)}
-        j = bwd.index(int(v))
-        behind = {int(bwd.ids[k]) for k in hops_from(bwd, j)}
-        rows.append((v, min(ahead & behind)))
+        # Both adjacencies index the same sorted vertex ids.
+        both = hops_from(fwd, i).keys() & hops_from(bwd, i).keys()
+        rows.append((v, int(fwd.ids[min(both)])))
     return pd.DataFrame(rows, columns=["node", "component"]).astype("int64")
