@@ -18,7 +18,7 @@ ship_module(__name__)
 
 ARRIVAL_COLUMNS = ["hour", "minute", "last_tick", "type", "trip_id", "last_link", "duration", "distance"]
 # Round files: <scenario>/rounds/round_<n>.csv; concatenated copies beside them are skipped.
-ROUND_FILE = r"^([^/]+)/rounds/round_([0-9]+)\.csv$"
+ROUND_FILE = r"(?:^|/)([^/]+)/rounds/round_([0-9]+)\.csv$"
 
 
 def label_arrivals(arrivals: DataFrame, path_col: str = "source_file") -> DataFrame:

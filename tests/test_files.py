@@ -57,3 +57,22 @@ def test_history_document(spark, tmp_out):
                  '[{"date": "2026-03-01", "nodeID": 31.0, "tick": "10"}]}}]}')
     df = files.read_location_history(spark, path)
     assert df.collect()[0].uuid == "v1"
+
+
+def test_arrival_and_delivery_files_label_rounds(spark, tmp_out):
+    from roadpulse.operators.deliveries import label_rounds
+    from roadpulse.operators.evaluation import label_arrivals
+    # Made-up simulator output: two rounds of one scenario and a concatenated copy to skip.
+    for rel, rows in {"base/rounds/round_1.csv": ["8;20;100;arrival;t1;5;40;360.0"],
+                      "base/rounds/round_2.csv": ["8;21;110;arrival;t1;5;50;420.0"],
+                      "base/output.csv": ["8;20;100;arrival;t1;5;40;360.0"]}.items():
+        path = os.path.join(tmp_out, "arr", rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        open(path, "w").write("\n".join(rows) + "\n")
+    arr = label_arrivals(files.read_arrivals(spark, os.path.join(tmp_out, "arr", "*", "*", "*.csv")))
+    assert sorted((r.scenario, r.round_no, r.duration) for r in arr.collect()) == [("base", 1, 40), ("base", 2, 50)]
+    log = os.path.join(tmp_out, "log", "rounds", "round_3.csv")
+    os.makedirs(os.path.dirname(log))
+    open(log, "w").write("m1;2026-03-02T08:00:00.100000;2026-03-02T08:00:01.200000\n")
+    d = label_rounds(files.read_deliveries(spark, os.path.join(tmp_out, "log", "rounds", "*.csv")))
+    assert [(r.round_no, r.measure_id) for r in d.collect()] == [(3, "m1")]
