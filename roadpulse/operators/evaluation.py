@@ -90,7 +90,12 @@ def round_summary(arrivals: DataFrame) -> DataFrame:
         F.avg("distance").alias("mean_distance"), F.max("last_tick").alias("max_last_tick"))
 
 
-def scenario_deltas(arrivals: DataFrame, before: str = "events_scenario", after: str = "pmvs_scenario"
+# Scenario folder names of the simulation results: street closures only, and closures with message boards.
+CLOSURES_SCENARIO = "events_scenario"
+BOARDS_SCENARIO = "pmvs_scenario"
+
+
+def scenario_deltas(arrivals: DataFrame, before: str = CLOSURES_SCENARIO, after: str = BOARDS_SCENARIO
                     ) -> DataFrame:
     """Per trip present in both scenarios: row counts, mean durations and the after-minus-before deltas.
 

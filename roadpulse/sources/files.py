@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 from roadpulse import schemas
 
 _ATTR = "_"
+# Root element name the simulator's trip-matrix reader expects.
+TRIP_MATRIX_ROOT = "scsimulator_matrix"
 
 
 def _attrs(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -69,7 +71,7 @@ def read_od_trips(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_od_trips(trips: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Survey trips as ``trip`` elements under a ``scsimulator_matrix`` root.
+    """Survey trips as ``trip`` elements under the simulator's trip-matrix root element.
 
     With ``partition_by`` each value gets its own folder holding one document.
     """
@@ -79,7 +81,7 @@ def write_od_trips(trips: DataFrame, path: str, partition_by: str | None = None)
         w = df.write.partitionBy(partition_by)
     else:
         w = trips.select(*cols).coalesce(1).write
-    w.mode("overwrite").option("rootTag", "scsimulator_matrix").option("rowTag", "trip").option("ignoreSurroundingSpaces", "false").xml(path)
+    w.mode("overwrite").option("rootTag", TRIP_MATRIX_ROOT).option("rowTag", "trip").option("ignoreSurroundingSpaces", "false").xml(path)
 
 
 def read_location_history(spark: SparkSession, path: str) -> DataFrame:
