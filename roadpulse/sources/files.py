@@ -15,6 +15,12 @@ from pyspark.sql import types as T
 from roadpulse import schemas
 
 _ATTR = "_"
+
+
+def _xml_reader(spark: SparkSession, schema: T.StructType, row_tag: str):
+    """XML reader for one element type; attribute values are kept exactly, spaces included."""
+    return spark.read.schema(schema).option("rowTag", row_tag).option("ignoreSurroundingSpaces", "false")
+
 # Root element name the simulator's trip-matrix reader expects.
 TRIP_MATRIX_ROOT = "scsimulator_matrix"
 
@@ -27,7 +33,7 @@ def read_network_nodes(spark: SparkSession, path: str) -> DataFrame:
     """Network ``node`` elements: node_id and either planar x, y or lat, lon attributes."""
     s = _attrs(("id", T.LongType()), ("x", T.DoubleType()), ("y", T.DoubleType()),
                ("lat", T.DoubleType()), ("lon", T.DoubleType()))
-    df = spark.read.schema(s).option("rowTag", "node").option("ignoreSurroundingSpaces", "false").xml(path)
+    df = _xml_reader(spark, s, "node").xml(path)
     return df.select(F.col("_id").alias("node_id"), F.col("_x").alias("x"), F.col("_y").alias("y"),
                      F.col("_lat").alias("lat"), F.col("_lon").alias("lon"))
 
@@ -38,7 +44,7 @@ def read_network_links(spark: SparkSession, path: str) -> DataFrame:
                ("freespeed", T.DoubleType()), ("capacity", T.DoubleType()), ("permlanes", T.DoubleType()),
                ("oneway", T.IntegerType()), ("modes", T.StringType()), ("origid", T.LongType()),
                ("type", T.StringType()))
-    df = spark.read.schema(s).option("rowTag", "link").option("ignoreSurroundingSpaces", "false").xml(path)
+    df = _xml_reader(spark, s, "link").xml(path)
     return df.select(F.col("_id").alias("link_id"), F.col("_from").alias("from_node"), F.col("_to").alias("to_node"),
                      F.col("_length").alias("length"), F.col("_freespeed").alias("freespeed"),
                      F.col("_capacity").alias("capacity"), F.col("_permlanes").alias("permlanes"),
@@ -55,9 +61,9 @@ def read_osm(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
                           T.StructField("nd", T.ArrayType(T.StructType([T.StructField("_ref", T.LongType())]))),
                           T.StructField("tag", T.ArrayType(tag))])
     to_tags = F.transform(F.col("tag"), lambda t: F.struct(t["_k"].alias("k"), t["_v"].alias("v")))
-    nodes = spark.read.schema(node_s).option("rowTag", "node").option("ignoreSurroundingSpaces", "false").xml(path).select(
+    nodes = _xml_reader(spark, node_s, "node").xml(path).select(
         F.col("_id").alias("node_id"), F.col("_lat").alias("lat"), F.col("_lon").alias("lon"), to_tags.alias("tags"))
-    ways = spark.read.schema(way_s).option("rowTag", "way").option("ignoreSurroundingSpaces", "false").xml(path).select(
+    ways = _xml_reader(spark, way_s, "way").xml(path).select(
         F.col("_id").alias("way_id"), F.transform(F.col("nd"), lambda n: n["_ref"]).alias("node_ids"),
         to_tags.alias("tags"))
     return nodes, ways
@@ -66,7 +72,7 @@ def read_osm(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
 def read_od_trips(spark: SparkSession, path: str) -> DataFrame:
     """Survey ``trip`` elements."""
     s = _attrs(*[(f.name, f.dataType) for f in schemas.OD_TRIPS.fields])
-    df = spark.read.schema(s).option("rowTag", "trip").option("ignoreSurroundingSpaces", "false").xml(path)
+    df = _xml_reader(spark, s, "trip").xml(path)
     return df.select(*[F.col(_ATTR + f.name).alias(f.name) for f in schemas.OD_TRIPS.fields])
 
 
@@ -81,7 +87,7 @@ def write_od_trips(trips: DataFrame, path: str, partition_by: str | None = None)
         w = df.write.partitionBy(partition_by)
     else:
         w = trips.select(*cols).coalesce(1).write
-    w.mode("overwrite").option("rootTag", TRIP_MATRIX_ROOT).option("rowTag", "trip").option("ignoreSurroundingSpaces", "false").xml(path)
+    w.mode("overwrite").option("rootTag", TRIP_MATRIX_ROOT).option("rowTag", "trip").xml(path)
 
 
 def read_location_history(spark: SparkSession, path: str) -> DataFrame:
