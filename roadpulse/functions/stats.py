@@ -101,7 +101,7 @@ def integer_percentiles(df: DataFrame, key: str, value: str, probs: Sequence[flo
     """Exact percentiles (linear interpolation at rank p(n-1)) of an integer column per ``key``.
 
     Memory stays bounded however large a group is: rows are counted per
-    (key, value // width) bucket; a running sum over each key's buckets finds
+    (key, value // width) bucket; running sums over each key's buckets locate
     the bucket holding every needed rank; only those buckets are ranked value
     by value, and a bucket holds at most ``width`` distinct integers.
     Returns key, p (the probability), value.
@@ -110,24 +110,29 @@ def integer_percentiles(df: DataFrame, key: str, value: str, probs: Sequence[flo
          .withColumn("_b", F.floor(F.col("_v") / F.lit(width))))
     buckets = v.groupBy(key, "_b").agg(F.count(F.lit(1)).alias("_c"))
     upto = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    buckets = buckets.withColumn("_end", F.sum("_c").over(upto)).withColumn("_start", F.col("_end") - F.col("_c"))
-    n = buckets.groupBy(key).agg(F.sum("_c").alias("_n"))
-    wanted = F.array(*[F.struct(F.lit(float(p)).alias("p"), (F.lit(float(p)) * (F.col("_n") - 1)).alias("h"))
-                       for p in probs])
-    targets = n.select(key, F.inline(wanted)) \
-               .withColumn("_lo", F.floor("h").cast("bigint")).withColumn("_hi", F.ceil("h").cast("bigint"))
-    ranks = targets.select(key, F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
-    located = ranks.join(buckets, key).filter((F.col("_start") <= F.col("_rank")) & (F.col("_rank") < F.col("_end"))) \
-                   .select(key, "_rank", "_b", (F.col("_rank") - F.col("_start")).alias("_offset"))
-    needed = located.select(key, "_b").distinct()
-    in_bucket = v.join(needed, [key, "_b"], "left_semi").groupBy(key, "_b", "_v").agg(F.count(F.lit(1)).alias("_k"))
+    buckets = (buckets.withColumn("_end", F.sum("_c").over(upto))
+               .withColumn("_n", F.sum("_c").over(Window.partitionBy(key)))
+               .withColumn("_start", F.col("_end") - F.col("_c")))
+    # Each bucket row lists the (p, role, rank) targets; keep those whose rank falls in the bucket.
+    targets = []
+    for p in probs:
+        h = F.lit(float(p)) * (F.col("_n") - 1)
+        for role, rank in (("lo", F.floor(h)), ("hi", F.ceil(h))):
+            targets.append(F.struct(F.lit(float(p)).alias("p"), h.alias("h"), F.floor(h).cast("bigint").alias("lo"),
+                                    F.lit(role).alias("role"), rank.cast("bigint").alias("rank")))
+    located = (buckets.select(key, "_b", "_start", "_end", F.inline(F.array(*targets)))
+               .filter((F.col("_start") <= F.col("rank")) & (F.col("rank") < F.col("_end")))
+               .select(key, "_b", "p", "h", "lo", "role", (F.col("rank") - F.col("_start")).alias("_offset")))
+    in_bucket = (v.join(located.select(key, "_b").distinct(), [key, "_b"], "left_semi")
+                 .groupBy(key, "_b", "_v").agg(F.count(F.lit(1)).alias("_k")))
     within = Window.partitionBy(key, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     in_bucket = in_bucket.withColumn("_vend", F.sum("_k").over(within)) \
                          .withColumn("_vstart", F.col("_vend") - F.col("_k"))
     picked = located.join(in_bucket, [key, "_b"]).filter(
-        (F.col("_vstart") <= F.col("_offset")) & (F.col("_offset") < F.col("_vend"))).select(key, "_rank", "_v")
-    lo = picked.select(key, F.col("_rank").alias("_lo"), F.col("_v").alias("_x_lo"))
-    hi = picked.select(key, F.col("_rank").alias("_hi"), F.col("_v").alias("_x_hi"))
-    out = targets.join(lo, [key, "_lo"]).join(hi, [key, "_hi"])
-    x_lo, x_hi = F.col("_x_lo").cast("double"), F.col("_x_hi").cast("double")
-    return out.select(key, "p", (x_lo + (F.col("h") - F.col("_lo")) * (x_hi - x_lo)).alias("value"))
+        (F.col("_vstart") <= F.col("_offset")) & (F.col("_offset") < F.col("_vend")))
+    out = picked.groupBy(key, "p").agg(
+        F.first("h").alias("h"), F.first("lo").alias("lo"),
+        F.max(F.when(F.col("role") == "lo", F.col("_v"))).cast("double").alias("_x_lo"),
+        F.max(F.when(F.col("role") == "hi", F.col("_v"))).cast("double").alias("_x_hi"))
+    return out.select(key, "p", (F.col("_x_lo") + (F.col("h") - F.col("lo")) * (F.col("_x_hi") - F.col("_x_lo")))
+                      .alias("value"))
