@@ -124,11 +124,11 @@ def closure_detection_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SELECT_PING_CHANNEL_SQL = r"""
-SELECT delivery_tag, routing_key, body, received_at FROM ping_messages
+SELECT delivery_tag, routing_key, body, CAST(received_at AS TIMESTAMP) AS received_at FROM ping_messages
 WHERE regexp_full_match(routing_key, '[^.]+\.current_location\.simulated')"""
 
 DECODE_PING_MESSAGES_SQL = "WITH" + VALID_PINGS_CTE + """
-SELECT delivery_tag, vehicle_id, tick, link_id, received_at,
+SELECT delivery_tag, vehicle_id, tick, link_id, CAST(received_at AS TIMESTAMP) AS received_at,
        vehicle_id IS NOT NULL AND tick IS NOT NULL AND link_id IS NOT NULL AS valid
 FROM decoded"""
 
@@ -241,7 +241,7 @@ def ping_message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PING_MESSAGE_REJECTS_SQL = "WITH" + VALID_PINGS_CTE + """
-SELECT d.delivery_tag, c.routing_key, c.body, d.received_at,
+SELECT d.delivery_tag, c.routing_key, c.body, CAST(d.received_at AS TIMESTAMP) AS received_at,
        CASE WHEN d.vehicle_id IS NULL AND d.tick IS NULL AND d.link_id IS NULL THEN 'unparsable'
             WHEN d.vehicle_id IS NULL THEN 'no_vehicle'
             WHEN d.tick IS NULL THEN 'bad_tick'
