@@ -29,6 +29,7 @@ QUERIES = {
     "vehicle_travel_summary": traffic.vehicle_travel_summary,
     "closure_detection_delay": traffic.closure_detection_delay,
     "ping_message_rejects": traffic.ping_message_rejects,
+    "closure_speed_impact": traffic.closure_speed_impact,
     # alerts and registry
     "locate_anomalies": alerts.locate_anomalies,
     "boards_in_radius": alerts.boards_in_radius,

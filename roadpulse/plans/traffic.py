@@ -248,3 +248,43 @@ SELECT d.delivery_tag, c.routing_key, c.body, CAST(d.received_at AS TIMESTAMP) A
             ELSE 'bad_link' END AS reason
 FROM decoded d JOIN ch c USING (delivery_tag)
 WHERE d.vehicle_id IS NULL OR d.tick IS NULL OR d.link_id IS NULL"""
+
+
+def closure_speed_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per closure: ping speeds on the closed link inside versus outside the closure window.
+
+    Speeds are those of ``batch_slow_readings`` before thresholds (pings paired per
+    vehicle by tick and delivery tag). Each distinct closure is matched to the
+    lowest link id with its from and to nodes; closures without readings keep
+    zero counts. The closures side is small and per-closure sums combine map-side.
+    """
+    closures = table(spark, tables_dir, "closures").distinct()
+    link_of = table(spark, tables_dir, "road_links").groupBy("from_node", "to_node") \
+        .agg(F.min("link_id").alias("link_id"))
+    matched = closures.join(link_of, ["from_node", "to_node"], "inner")
+    speeds = ping_speeds(spark, tables_dir).select("link_id", "tick", "speed")
+    inside = (F.col("tick") >= F.col("start_tick")) & (F.col("tick") < F.col("start_tick") + F.col("duration"))
+    d = matched.join(speeds, "link_id", "left")
+    keys = ["type", "from_node", "to_node", "start_tick", "duration", "slowdown", "link_id"]
+    out = d.groupBy(*keys).agg(
+        F.count(F.when(inside, F.col("speed"))).alias("n_inside"),
+        F.avg(F.when(inside, F.col("speed"))).alias("mean_speed_inside"),
+        F.count(F.when(~inside, F.col("speed"))).alias("n_outside"),
+        F.avg(F.when(~inside, F.col("speed"))).alias("mean_speed_outside"))
+    return out.withColumn("speed_ratio", F.try_divide(F.col("mean_speed_inside"), F.col("mean_speed_outside")))
+
+
+CLOSURE_SPEED_IMPACT_SQL = "WITH" + PING_SPEEDS_CTE + """,
+c AS (SELECT DISTINCT * FROM closures),
+link_of AS (SELECT from_node, to_node, min(link_id) AS link_id FROM road_links GROUP BY from_node, to_node),
+m AS (SELECT c.*, k.link_id FROM c JOIN link_of k USING (from_node, to_node)),
+j AS (SELECT m.*, s.tick, s.speed,
+             s.tick >= m.start_tick AND s.tick < m.start_tick + m.duration AS inside
+      FROM m LEFT JOIN ping_speeds s ON s.link_id = m.link_id)
+SELECT type, from_node, to_node, start_tick, duration, slowdown, link_id,
+       count(speed) FILTER (WHERE inside) AS n_inside, avg(speed) FILTER (WHERE inside) AS mean_speed_inside,
+       count(speed) FILTER (WHERE NOT inside) AS n_outside,
+       avg(speed) FILTER (WHERE NOT inside) AS mean_speed_outside,
+       CASE WHEN avg(speed) FILTER (WHERE NOT inside) <> 0
+            THEN avg(speed) FILTER (WHERE inside) / avg(speed) FILTER (WHERE NOT inside) END AS speed_ratio
+FROM j GROUP BY type, from_node, to_node, start_tick, duration, slowdown, link_id"""
