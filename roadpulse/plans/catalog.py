@@ -67,6 +67,7 @@ QUERIES = {
     "network_coverage": network.network_coverage,
     # network graph
     "network_components": graph.network_components,
+    "network_islands": graph.network_islands,
     "trip_reachability": graph.trip_reachability,
     "free_flow_route_costs": graph.free_flow_route_costs,
     # evaluation
