@@ -96,15 +96,21 @@ def valid_anomalies(records: DataFrame) -> DataFrame:
     return decode_anomalies(records).filter("valid").drop("valid")
 
 
-def iso_text(ts_col: str) -> F.Column:
-    """Zone-less ISO-8601 text with microseconds, as the producers write it (UTC session)."""
-    return F.date_format(F.col(ts_col), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+def iso_text(ts_col: str, session_zone: str = "UTC") -> F.Column:
+    """Zone-less ISO-8601 text of the UTC time, with microseconds, as the producers write it.
+
+    ``date_format`` renders in the session time zone, so the instant is first
+    shifted by that zone's offset.
+    """
+    ts = F.col(ts_col) if session_zone == "UTC" else F.to_utc_timestamp(F.col(ts_col), session_zone)
+    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
 
 def encode_speed_messages(readings: DataFrame) -> DataFrame:
     """Add ``value``: the speed payload {edge_id, avg_speed, timestamp, measure_id}, nulls kept."""
+    zone = readings.sparkSession.conf.get("spark.sql.session.timeZone")
     payload = F.struct(F.col("link_id").alias("edge_id"), F.col("speed").alias("avg_speed"),
-                       iso_text("ts").alias("timestamp"), F.col("measure_id").alias("measure_id"))
+                       iso_text("ts", zone).alias("timestamp"), F.col("measure_id").alias("measure_id"))
     return readings.withColumn("value", F.to_json(payload, {"ignoreNullFields": "false"}))
 
 

@@ -209,3 +209,16 @@ def test_bootstrap_interval_close_to_normal_theory(spark):
         h = 1.96 * s / math.sqrt(n)
         assert abs(r.lower - (r.mean - h)) <= 0.25 * h and abs(r.upper - (r.mean + h)) <= 0.25 * h
     assert sorted(map(tuple, out)) == sorted(map(tuple, ev.bootstrap_intervals(arr).collect()))
+
+
+def test_encoded_timestamp_is_utc_in_any_session_zone(spark):
+    df = spark.createDataFrame([(31, 1.0, dt.datetime(2026, 3, 2, 8, 0, 0, 100000), "m")],
+                               "link_id long, speed double, ts timestamp, measure_id string")
+    before = msg.encode_speed_messages(df).collect()[0].value
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = msg.encode_speed_messages(df).collect()[0].value
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert '"timestamp":"2026-03-02T08:00:00.100000"' in before
+    assert before == shifted
