@@ -109,3 +109,13 @@ def test_windowed_speeds_stream_matches_batch_aggregate(spark, mid_dir):
     assert set(got) == set(exp)
     for k, (n, m) in exp.items():
         assert got[k][0] == n and got[k][1] == pytest.approx(m)
+
+
+def test_trip_demand_rows_match_sql_expansion(spark, mid_dir):
+    from roadpulse.plans.demand import DEMAND_TRIPS_CTE
+    from tests.sqlcheck import compare, duckdb_tables
+    sql = "WITH" + DEMAND_TRIPS_CTE + """
+SELECT d.name, d.origin, d.destination, d.link_origin, 1 AS count, d.start - 28800 AS start, d.mode
+FROM demand d, range(d.count)"""
+    got = demand.build_trip_demand(spark, mid_dir).drop("uuid")
+    assert not compare(got, duckdb_tables(mid_dir), sql)
