@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators import alerts as al
 from roadpulse.operators.messages import valid_anomalies
-from roadpulse.plans.common import LOCATED_ANOMALIES_CTE, VALID_PINGS_CTE, haversine_sql, table, valid_pings
+from roadpulse.plans.common import LOCATED_ANOMALIES_CTE, VALID_PINGS_CTE, haversine_sql, ping_points, table
 
 RADIUS_M = 1000.0
 
@@ -73,7 +73,7 @@ def publish_board_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def register_new_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New registry rows for vehicles seen in valid pings but not registered."""
-    return al.new_vehicle_records(valid_pings(spark, tables_dir).select("vehicle_id"),
+    return al.new_vehicle_records(ping_points(spark, tables_dir).select("vehicle_id"),
                                   table(spark, tables_dir, "registry_resources"))
 
 

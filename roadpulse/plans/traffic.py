@@ -10,7 +10,7 @@ from roadpulse.operators import messages as msg
 from roadpulse.operators.alerts import top_ranked
 from roadpulse.operators.model import slow_readings, train_thresholds
 from roadpulse.operators.speeds import TAG_CHUNK, consecutive_steps
-from roadpulse.plans.common import VALID_PINGS_CTE, materialize, ping_points, ping_speeds, table, valid_pings
+from roadpulse.plans.common import VALID_PINGS_CTE, materialize, ping_points, ping_speeds, table
 
 
 def select_ping_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def decode_ping_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stamp_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stable measure id and ingest time for every valid ping."""
-    return msg.stamp_measurements(valid_pings(spark, tables_dir)) \
+    return msg.stamp_measurements(ping_points(spark, tables_dir)) \
         .select("delivery_tag", "vehicle_id", "ts", "measure_id")
 
 
@@ -78,7 +78,7 @@ def stale_ping_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def high_traffic_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 50 known links by distinct vehicles, then pings, then link id."""
     links = table(spark, tables_dir, "road_links").select("link_id", "from_node", "to_node")
-    p = valid_pings(spark, tables_dir).join(links.select("link_id"), "link_id", "left_semi")
+    p = ping_points(spark, tables_dir).join(links.select("link_id"), "link_id", "left_semi")
     per_link = p.groupBy("link_id").agg(F.count_distinct("vehicle_id").alias("n_vehicles"),
                                         F.count(F.lit(1)).alias("n_pings"))
     top = top_ranked(per_link, [F.desc("n_vehicles"), F.desc("n_pings"), F.asc("link_id")], 50)
@@ -88,7 +88,7 @@ def high_traffic_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_vehicles_per_link(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact ping count and HyperLogLog++ distinct-vehicle estimate per link."""
-    return valid_pings(spark, tables_dir).groupBy("link_id").agg(
+    return ping_points(spark, tables_dir).groupBy("link_id").agg(
         F.count(F.lit(1)).alias("n_pings"),
         F.approx_count_distinct("vehicle_id", 0.01).alias("n_vehicles"))
 
