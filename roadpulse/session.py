@@ -35,21 +35,28 @@ def build_session(master: str | None = None, app_name: str = "roadpulse",
     return spark
 
 
+# Optional runtime setting: a subfolder of the checkpoint folder for one run's
+# tables (for example one benchmark run), so runs never reuse each other's data.
+RUN_FOLDER_KEY = "roadpulse.run.folder"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a local one only when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder (``spark.checkpoint.dir``), plus the run subfolder when one is set.
+
+    When the setting is absent, a local session gets a fresh temporary folder
+    as its checkpoint directory; a cluster session must name a shared folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder when running on a cluster")
         root = tempfile.mkdtemp(prefix="roadpulse-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    return root
+    sub = spark.conf.get(RUN_FOLDER_KEY, None)
+    return root.rstrip("/") + (f"/{sub}" if sub else "")
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
