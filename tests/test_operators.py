@@ -222,3 +222,11 @@ def test_encoded_timestamp_is_utc_in_any_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert '"timestamp":"2026-03-02T08:00:00.100000"' in before
     assert before == shifted
+
+
+def test_union_scenarios_labels_and_keeps_repeats(spark):
+    a = spark.createDataFrame([("t1", 40), ("t1", 40)], "trip_id string, duration long")
+    b = spark.createDataFrame([("t1", 50)], "trip_id string, duration long")
+    got = ev.union_scenarios({"base": a, "closed": b})
+    assert sorted(map(tuple, got.select("scenario", "trip_id", "duration").collect())) == \
+        [("base", "t1", 40), ("base", "t1", 40), ("closed", "t1", 50)]
