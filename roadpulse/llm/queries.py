@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from roadpulse.llm.byte_bpe import decode_documents, encode_documents, read_ranks
 from roadpulse.llm.leaks import find_leaks
 from roadpulse.llm.near_duplicates import near_duplicates
 from roadpulse.llm.quality import judge_quality, train_quality_model
@@ -43,3 +44,12 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = F.array_sort(F.transform("items", lambda i: i.cast("string")))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), "contaminated", "items")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Token counts of every document, with digests of its token ids and of the text decoded from them."""
+    ranks = read_ranks(ranks_path)
+    decoded = decode_documents(encode_documents(_table(spark, tables_dir, "documents"), ranks), ranks)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("bytes", 256).alias("decoded_sha256"))
