@@ -126,11 +126,21 @@ def _blocks(batches):
         yield int(block.view(np.int64)), batch.column(0), sizes, numbers, pa.concat_arrays(words).take(pa.array(at[often]))
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compressed numbers, all lowest bytes first: the higher ones are mostly zero and shrink to little."""
+    return pa.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(body: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(body, count * 4, "zstd"), dtype=np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
 def _texts_of_blocks(batches):
     for block, ids, sizes, numbers, _ in _blocks(batches):
         yield pa.RecordBatch.from_arrays(
             [pa.array([block]), pa.array([ids.to_pylist()], pa.list_(pa.int64())), pa.array([sizes.astype(np.int32)], pa.list_(pa.int32())),
-             pa.array([pa.compress(numbers.tobytes(), "zstd", asbytes=True)], pa.binary())],
+             pa.array([_pack(numbers)], pa.binary())],
             names=["block", "doc_ids", "sizes", "numbers"])
 
 
@@ -141,7 +151,7 @@ def _words_of_blocks(batches):
             names=["block", "number", "word"])
 
 
-def _encoder(ranks):
+def _encoder(ranks, width):
     def run(batches):
         import tiktoken
 
@@ -152,23 +162,26 @@ def _encoder(ranks):
             out = []
             for word in batch.column(2).to_pylist():
                 if word != last:
-                    last, ids = word, np.array(encoding.encode_ordinary(word.decode()), dtype=np.int32).tobytes()
+                    last, ids = word, np.array(encoding.encode_ordinary(word.decode()), dtype=width).tobytes()
                 out.append(ids)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.binary())],
                                              names=["block", "number", "ids"])
     return run
 
 
-def _assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
+def _assembler(width):
+    return lambda texts, words: _assemble(texts, words, width)
+
+
+def _assemble(texts: pa.Table, words: pa.Table, width: str) -> pa.Table:
     number, at = np.unique(words.column("number").to_numpy(), return_index=True)
     coded = words.column("ids").combine_chunks().take(pa.array(at)) if len(at) else pa.array([], pa.binary())
-    cuts = np.frombuffer(coded.buffers()[1], dtype=np.int32)[:len(coded) + 1] // 4 if len(coded) else np.zeros(1, dtype=np.int32)
-    ids = np.frombuffer(coded.buffers()[2], dtype=np.int32) if len(coded) else np.empty(0, dtype=np.int32)
+    cuts = np.frombuffer(coded.buffers()[1], dtype=np.int32)[:len(coded) + 1] // np.dtype(width).itemsize if len(coded) else np.zeros(1, dtype=np.int32)
+    ids = np.frombuffer(coded.buffers()[2], dtype=width).astype(np.int32) if len(coded) else np.empty(0, dtype=np.int32)
     doc_ids, lists = [], []
     for k in range(texts.num_rows):
         sizes = texts.column("sizes")[k].values.to_numpy()
-        numbers = np.frombuffer(pa.decompress(texts.column("numbers")[k].as_py(), int(sizes.sum()) * 4, "zstd"), dtype=np.uint32) \
-            if sizes.sum() else np.empty(0, dtype=np.uint32)
+        numbers = _unpack(texts.column("numbers")[k].as_py(), int(sizes.sum()))
         counts = np.diff(cuts)[numbers].astype(np.int64)
         body, ends = _gather(ids, cuts[numbers].astype(np.int64), counts)
         offsets = ends[np.concatenate(([0], np.cumsum(sizes)))]
@@ -186,11 +199,12 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame
     tables; other inputs should be written or checkpointed first.
     """
     sent = documents.sparkSession.sparkContext.broadcast(ranks)
+    width = "<u2" if max(ranks.values(), default=0) < 1 << 16 else "<u4"
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     words = (rows.mapInArrow(_words_of_blocks, "block long, number int, word binary")
-             .repartition("word").sortWithinPartitions("word").mapInArrow(_encoder(sent), "block long, number int, ids binary"))
+             .repartition("word").sortWithinPartitions("word").mapInArrow(_encoder(sent, width), "block long, number int, ids binary"))
     texts = rows.mapInArrow(_texts_of_blocks, "block long, doc_ids array<long>, sizes array<int>, numbers binary")
-    return texts.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(_assemble, "doc_id long, ids array<int>")
+    return texts.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(_assembler(width), "doc_id long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

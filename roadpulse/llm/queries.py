@@ -10,10 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadpulse.llm.byte_bpe import decode_documents, encode_documents, read_ranks
+from roadpulse.llm.chat import CHAT, format_conversations, read_conversation
 from roadpulse.llm.leaks import find_leaks
+from roadpulse.llm.main_text import extract_main_text, train_extractor
 from roadpulse.llm.near_duplicates import near_duplicates
+from roadpulse.llm.packing import pack_tokens
 from roadpulse.llm.quality import judge_quality, train_quality_model
 from roadpulse.llm.repeats import remove_repeats
+from roadpulse.llm.url_filters import filter_urls, rule_table
+from roadpulse.llm.warc import read_archives, write_archives
+from roadpulse.session import scratch_dir
 from roadpulse.sources.tables import table_path
 
 
@@ -53,3 +59,47 @@ def encoded_documents(spark: SparkSession, tables_dir: str, ranks_path: str | No
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
+
+
+def filtered_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The verdict on the url of every page under URL_RULES."""
+    return filter_urls(_table(spark, tables_dir, "pages"), rule_table(spark, URL_RULES))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Formats all conversations and reads turns and learned texts back from the result."""
+    whole = format_conversations(conversations).select(
+        "conv_id", "valid", F.array_join(F.transform("segments", lambda s: s["text"]), "").alias("formatted"),
+        F.array_join(F.transform(F.filter("segments", lambda s: s["learn"]), lambda s: CHAT.unescape(s["text"])), "").alias("learned"))
+    turns = whole.withColumn("turns", read_conversation(F.col("formatted")))
+    listed = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return turns.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(listed, 256).alias("turns_sha256"),
+        F.char_length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"), "valid")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives every page and reads the archives back; a revisit has the size of the response it refers to."""
+    folder = scratch_dir(spark, "archives")
+    write_archives(_table(spark, tables_dir, "pages"), folder)
+    records = read_archives(spark, folder).select(
+        "page_id", F.length("payload").cast("long").alias("own_bytes"), "payload_digest", "record_type", "refers_to")
+    stored = records.where("record_type = 'response'").select(
+        F.col("payload_digest"), F.col("own_bytes").alias("stored_bytes")).distinct()
+    return records.join(stored, "payload_digest").select(
+        "page_id", F.coalesce("own_bytes", "stored_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
+
+
+def packed_tokens(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """The token ids of all documents, packed into rows of equal length."""
+    return pack_tokens(encode_documents(_table(spark, tables_dir, "documents"), read_ranks(ranks_path)))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, and its length in characters."""
+    texts = extract_main_text(_table(spark, tables_dir, "pages"), train_extractor())
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
