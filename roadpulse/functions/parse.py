@@ -14,8 +14,13 @@ from pyspark.sql import types as T
 
 
 def decode_json(text: Column, schema: T.StructType) -> Column:
-    """Parse JSON text into a struct of text fields; invalid JSON gives a null struct."""
-    return F.from_json(text, schema, {"mode": "PERMISSIVE"})
+    """Parse JSON text into a struct of text fields; anything but one valid JSON object gives a null struct.
+
+    Parsed as the only element of an array, a text that breaks off or goes on
+    after its object is no valid JSON.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, parsed[0])
 
 
 def integer_text(text: Column) -> Column:

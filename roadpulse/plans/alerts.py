@@ -44,6 +44,14 @@ def board_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
         "kafka_partition", "kafka_offset", "board_uuid", "direction", "message")
 
 
+def board_alert_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commands sent to each board per clock hour, with the distinct anomalies and links behind them."""
+    hour = F.date_trunc("hour", "ts").alias("hour_start")
+    return anomaly_alerts(spark, tables_dir).groupBy("board_uuid", "board_id", hour).agg(
+        (2 * F.count(F.lit(1))).alias("n_commands"), F.count_distinct("measure_id").alias("n_measures"),
+        F.count_distinct("link_id").alias("n_links"))
+
+
 def anomaly_alert_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of distinct anomalies reaching at least one board, per link type and overall."""
     return al.alert_coverage(located_anomalies(spark, tables_dir), boards(spark, tables_dir),
@@ -104,6 +112,11 @@ UNION ALL
 SELECT kafka_partition, kafka_offset, board_uuid, 'reverse' AS direction,
        board_id || '.' || CAST(to_node AS VARCHAR) || '.' || CAST(from_node AS VARCHAR) AS message FROM alerts"""
 
+BOARD_ALERT_LOAD_SQL = "WITH" + LOCATED_ANOMALIES_CTE + f"""
+SELECT board_uuid, board_id, date_trunc('hour', ts) AS hour_start, 2 * count(*) AS n_commands,
+       count(DISTINCT measure_id) AS n_measures, count(DISTINCT link_id) AS n_links
+FROM located a CROSS JOIN boards b WHERE {_DIST} <= 1000 GROUP BY ALL"""
+
 ANOMALY_ALERT_COVERAGE_SQL = "WITH" + LOCATED_ANOMALIES_CTE + f""",
 covered AS (SELECT DISTINCT a.measure_id FROM located a CROSS JOIN boards b WHERE {_DIST} <= 1000),
 m AS (SELECT DISTINCT l.measure_id, l.type, c.measure_id IS NOT NULL AS is_covered

@@ -34,6 +34,7 @@ QUERIES = {
     "locate_anomalies": alerts.locate_anomalies,
     "boards_in_radius": alerts.boards_in_radius,
     "board_commands": alerts.board_commands,
+    "board_alert_load": alerts.board_alert_load,
     "anomaly_alert_coverage": alerts.anomaly_alert_coverage,
     "boards_near_closures": alerts.boards_near_closures,
     "board_registry_check": alerts.board_registry_check,

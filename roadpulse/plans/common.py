@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadpulse.operators.history import distinct_entries, flatten_history
 from roadpulse.operators.messages import valid_pings as _valid_pings
 from roadpulse.operators.speeds import consecutive_steps, link_speeds
-from roadpulse.session import checkpoint_root, scratch_dir
+from roadpulse.session import scratch_dir
 from roadpulse.sources.tables import read_table
 
 
@@ -28,44 +29,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _fingerprint(spark: SparkSession, path: str) -> str:
-    """Identity of a source's current content: path, total size, file count and modification time."""
-    import hashlib
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(jvm_path)
-    mtime = fs.getFileStatus(jvm_path).getModificationTime()
-    key = f"{fs.makeQualified(jvm_path).toString()}|{summary.getLength()}|{summary.getFileCount()}|{mtime}"
-    return hashlib.md5(key.encode()).hexdigest()
-
-
-def derived(spark: SparkSession, tables_dir: str, source: str, name: str, build) -> DataFrame:
-    """A table derived from one source table, computed once per version of that source.
-
-    The result is kept under the checkpoint folder, keyed by the source's
-    fingerprint, and reused by later queries of any job; a changed source gets
-    a new key. It is written to a fresh folder and renamed into place, so a
-    reader never sees a partial table.
-    """
-    source_path = f"{tables_dir.rstrip('/')}/{source}.parquet"
-    target = f"{checkpoint_root(spark).rstrip('/')}/roadpulse/derived/{name}-{_fingerprint(spark, source_path)}"
-    jvm_target = spark._jvm.org.apache.hadoop.fs.Path(target)
-    fs = jvm_target.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(spark._jvm.org.apache.hadoop.fs.Path(target + "/_SUCCESS")):
-        staging = scratch_dir(spark, f"derived-{name}")
-        build().write.parquet(staging)
-        fs.mkdirs(jvm_target.getParent())
-        if not fs.rename(spark._jvm.org.apache.hadoop.fs.Path(staging), jvm_target) and \
-                not fs.exists(spark._jvm.org.apache.hadoop.fs.Path(target + "/_SUCCESS")):
-            return spark.read.parquet(staging)
-    return spark.read.parquet(target)
-
-
 def ping_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid pings reduced to the columns later steps need, decoded once per version of the messages."""
-    return derived(spark, tables_dir, "ping_messages", "ping_points",
-                   lambda: valid_pings(spark, tables_dir)
-                   .select("delivery_tag", "vehicle_id", "tick", "link_id", "received_at"))
+    """Valid pings reduced to the columns later steps need."""
+    return valid_pings(spark, tables_dir).select("delivery_tag", "vehicle_id", "tick", "link_id", "received_at")
 
 
 def valid_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,13 +40,12 @@ def valid_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """De-duplicated (vehicle, tick, link) history entries with their date, decoded once per history version."""
-    return derived(spark, tables_dir, "location_history", "history_entries",
-                   lambda: distinct_entries(flatten_history(table(spark, tables_dir, "location_history"))))
+    """De-duplicated (vehicle, tick, link) history entries with their date."""
+    return distinct_entries(flatten_history(table(spark, tables_dir, "location_history")))
 
 
 def history_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return consecutive_steps(history_entries(spark, tables_dir), order=("tick", "link_id"))
+    return consecutive_steps(materialize(history_entries(spark, tables_dir)), order=("tick", "link_id"))
 
 
 def history_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,8 +54,14 @@ def history_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ping_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Speeds from valid pings paired per vehicle by (tick, delivery_tag)."""
-    steps = consecutive_steps(ping_points(spark, tables_dir), order=("tick", "delivery_tag"))
+    """Speeds from valid pings paired per vehicle by (tick, delivery_tag).
+
+    Only the first ping of a vehicle at a tick can end a forward step, so
+    re-sent copies are dropped by an aggregate before the pairing.
+    """
+    first = F.min_by(F.struct("link_id", "received_at"), "delivery_tag")
+    points = ping_points(spark, tables_dir).groupBy("vehicle_id", "tick").agg(F.min("delivery_tag").alias("delivery_tag"), first.alias("p"))
+    steps = consecutive_steps(materialize(points.select("delivery_tag", "vehicle_id", "tick", "p.link_id", "p.received_at")), order=("tick",))
     return link_speeds(steps, table(spark, tables_dir, "road_links"))
 
 

@@ -65,7 +65,7 @@ def batch_slow_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stale_ping_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vehicle: pings delivered out of tick order or repeating the previous tick."""
-    p = ping_points(spark, tables_dir).select("vehicle_id", "delivery_tag", "tick")
+    p = materialize(ping_points(spark, tables_dir).select("vehicle_id", "delivery_tag", "tick"))
     d = with_previous(p, ["vehicle_id"], ["delivery_tag"], range_chunk("delivery_tag", TAG_CHUNK), ["tick"])
     late = F.col("tick") < F.col("prev_tick")
     return d.groupBy("vehicle_id").agg(

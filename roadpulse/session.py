@@ -35,13 +35,8 @@ def build_session(master: str | None = None, app_name: str = "roadpulse",
     return spark
 
 
-# Optional runtime setting: a subfolder of the checkpoint folder for one run's
-# tables (for example one benchmark run), so runs never reuse each other's data.
-RUN_FOLDER_KEY = "roadpulse.run.folder"
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder (``spark.checkpoint.dir``), plus the run subfolder when one is set.
+    """The shared checkpoint folder (``spark.checkpoint.dir``).
 
     When the setting is absent, a local session gets a fresh temporary folder
     as its checkpoint directory; a cluster session must name a shared folder.
@@ -55,8 +50,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="roadpulse-ckpt-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    sub = spark.conf.get(RUN_FOLDER_KEY, None)
-    return root.rstrip("/") + (f"/{sub}" if sub else "")
+    return root.rstrip("/")
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:

@@ -15,7 +15,7 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str, row_key: bool = False) -> DataFrame:
     """Read one table with its declared schema.
 
-    With ``row_key`` the frame gains ``row_key``: file name and row position,
+    With ``row_key`` the frame gains ``row_key``: file path within the table and row position,
     a stable identity for rows that are otherwise identical (repeated survey
     rows), used to derive ids that do not change between runs.
     """
@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, row_key: bool =
     if row_key:
         df = df.withColumn(
             "row_key",
-            F.concat_ws(":", F.col("_metadata.file_name"), F.col("_metadata.row_index").cast("string")))
+            F.concat_ws(":", F.substring_index("_metadata.file_path", f"/{name}.parquet", -1), F.col("_metadata.row_index").cast("string")))
     return df
 
 
