@@ -16,7 +16,7 @@ import pyarrow as pa
 
 BASE = 0xB492B66FBE98F273
 INVERSE = pow(BASE, -1, 1 << 64)
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 
