@@ -25,7 +25,10 @@ DEPTH = 5
 # Texts must share this many leading values of a tree to be neighbours there.
 LEAST_DEPTH = 3
 # Rows on either side that are compared in each sorted order.
-REACH = 6
+REACH = 12
+# In a region of more than CROWD rows, a text passes on those neighbours that
+# are as close as the closest one, give or take ALIKE: it has some in every tree.
+CROWD, ALIKE = 24, 0.08
 # Candidates go on when the signatures agree on this share, well below SIMILARITY.
 LEAST_AGREEMENT = 0.55
 
@@ -70,66 +73,80 @@ def _over_sets(batches, size, finish):
 
 
 def sign_documents(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id, n_shingles, ``content`` (a 128-bit digest of the set) and ``signature``; both null for an empty set."""
+    """doc_id, n_shingles, ``content`` (a 128-bit digest of the set), ``signature`` and ``sketch``, all null for an empty set.
+
+    The sketch holds the low four bits of every signature value.
+    """
     def finish(ids, sets):
         counts = np.array([len(s) for s in sets], dtype=np.int64)
         full = [s for s in sets if len(s)]
         signed = iter(signatures(full, TREES * DEPTH))
-        rows = [(np.array([texthash.mix(s).sum(), texthash.mix(s ^ np.uint64(texthash.BASE)).sum()]).tobytes(),
-                 next(signed).tobytes()) if len(s) else (None, None) for s in sets]
+        rows = []
+        for s in sets:
+            if len(s):
+                values = next(signed)
+                low = (values & 15).astype(np.uint8)
+                rows.append((np.array([texthash.mix(s).sum(), texthash.mix(s ^ np.uint64(texthash.BASE)).sum()]).tobytes(),
+                             values.tobytes(), (low[::2] | low[1::2] << 4).tobytes()))
+            else:
+                rows.append((None, None, None))
         return pa.RecordBatch.from_arrays(
-            [ids, pa.array(counts), pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.binary())],
-            names=["doc_id", "n_shingles", "content", "signature"])
+            [ids, pa.array(counts), *(pa.array([r[k] for r in rows], pa.binary()) for k in range(3))],
+            names=["doc_id", "n_shingles", "content", "signature", "sketch"])
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         lambda batches: _over_sets(batches, size, finish),
-        "doc_id long, n_shingles long, content binary, signature binary")
+        "doc_id long, n_shingles long, content binary, signature binary, sketch binary")
+
+
+def _agreement(sketches: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Estimated similarity: the share of equal signature values, less the equal low bits of unequal ones."""
+    differ = sketches[a] ^ sketches[b]
+    equal = (((differ & 15) == 0).mean(axis=1) + ((differ >> 4) == 0).mean(axis=1)) / 2
+    return (equal - 1 / 16) / (15 / 16)
 
 
 def _neighbours(batches):
-    """Pairs of close texts in one sorted run of (tree, label, node); the last rows carry over between batches."""
+    """Pairs of close texts in one sorted run of (tree, label, node, sketch); the last rows carry over between batches."""
     kept = None
     for batch in batches:
         label = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.uint32).reshape(-1, DEPTH)[:, :LEAST_DEPTH]
-        region = np.column_stack([batch.column(0).to_numpy(), label])
-        node = batch.column(2).to_numpy()
-        if kept is not None:
-            region, node = np.concatenate([kept[0], region]), np.concatenate([kept[1], node])
-        kept = region[-REACH:], node[-REACH:]
-        same = np.concatenate(([False], (region[1:] == region[:-1]).all(axis=1)))
-        start = np.flatnonzero(~same)
-        number = np.cumsum(~same) - 1
-        pairs = [np.column_stack([np.minimum.reduceat(node, start)[number], node])] if len(node) else []
-        for k in range(1, min(REACH, len(node) - 1) + 1):
+        rows = (np.column_stack([batch.column(0).to_numpy(), label]), batch.column(2).to_numpy(),
+                np.frombuffer(b"".join(batch.column(3).to_pylist()), dtype=np.uint8).reshape(-1, TREES * DEPTH // 2))
+        region, node, sketch = rows if kept is None else (np.concatenate(x) for x in zip(kept, rows))
+        kept = region[-REACH:], node[-REACH:], sketch[-REACH:]
+        n = len(node)
+        if n < 2:
+            continue
+        new = np.concatenate(([True], (region[1:] != region[:-1]).any(axis=1)))
+        start, number = np.flatnonzero(new), np.cumsum(new) - 1
+        crowded = (np.diff(np.append(start, n)) > CROWD)[number]
+        first = np.lexsort([node, number])[start]  # the smallest node of each region
+        a, b = [first[number]], [np.arange(n)]
+        for k in range(1, min(REACH, n - 1) + 1):
             near = np.flatnonzero(number[k:] == number[:-k])
-            pairs.append(np.column_stack([node[near], node[near + k]]))
-        found = np.concatenate(pairs) if pairs else np.empty((0, 2), dtype=np.int64)
-        found = np.unique(np.sort(found[found[:, 0] != found[:, 1]], axis=1), axis=0)
+            a.append(near)
+            b.append(near + k)
+        near, far = np.concatenate(a), np.concatenate(b)
+        like = _agreement(sketch, near, far)
+        keep = (like >= LEAST_AGREEMENT) & (node[near] != node[far])
+        best = np.zeros((2, n))
+        np.maximum.at(best[0], near[n:], like[n:])
+        np.maximum.at(best[1], far[n:], like[n:])
+        keep[n:] &= ~crowded[near[n:]] | (like[n:] >= best[0][near[n:]] - ALIKE) | (like[n:] >= best[1][far[n:]] - ALIKE)
+        found = np.unique(np.sort(np.column_stack([node[near[keep]], node[far[keep]]]), axis=1), axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
 
 
-def _agreeing(batches, least):
-    for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), dtype=np.uint32).reshape(-1, TREES * DEPTH)
-                for k in (2, 3))
-        keep = (a == b).mean(axis=1) >= least
-        yield pa.RecordBatch.from_arrays([batch.column(k).filter(pa.array(keep)) for k in (0, 1)], names=["a", "b"])
-
-
 def forest_candidates(texts: DataFrame) -> DataFrame:
     """Pairs (a, b), a < b, of nodes that are neighbours in some sorted order and may reach SIMILARITY.
 
-    ``texts`` has node, n_shingles and signature, one row per distinct text.
+    ``texts`` has node, signature and sketch, one row per distinct text.
     """
-    spark = texts.sparkSession
-    orders = texts.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
-        "tree", F.expr(f"substring(signature, tree * {4 * DEPTH} + 1, {4 * DEPTH})").alias("label"), "node")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = (orders.repartitionByRange(parts, "tree", "label", "node").sortWithinPartitions("tree", "label", "node")
-             .mapInArrow(_neighbours, "a long, b long").distinct())
-    side = lambda x: texts.select(F.col("node").alias(x), F.col("signature").alias(f"s{x}"), F.col("n_shingles").alias(f"n{x}"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(F.least("na", "nb") >= SIMILARITY * F.greatest("na", "nb")).select("a", "b", "sa", "sb")
-            .mapInArrow(lambda batches: _agreeing(batches, LEAST_AGREEMENT), "a long, b long"))
+    orders = texts.select("node", "signature", "sketch", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
+        "tree", F.expr(f"substring(signature, tree * {4 * DEPTH} + 1, {4 * DEPTH})").alias("label"), "node", "sketch")
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (orders.repartitionByRange(parts, "tree", "label", "node").sortWithinPartitions("tree", "label", "node")
+            .mapInArrow(_neighbours, "a long, b long").distinct())
 
 
 def confirmed_links(documents: DataFrame, pairs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -160,8 +177,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """
     signed = materialize(sign_documents(documents))
     copies = (signed.where("n_shingles > 0 and doc_id is not null").groupBy("content")
-              .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"),
-                   F.first("signature").alias("signature")))
+              .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch")))
     texts = materialize(copies)
     pairs = materialize(forest_candidates(texts))
     groups = connected_components(confirmed_links(documents, pairs), "a", "b")
