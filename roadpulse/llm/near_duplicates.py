@@ -157,7 +157,8 @@ def confirmed_links(documents: DataFrame, pairs: DataFrame, size: int = SHINGLE_
             pa.array(np.concatenate(sets).view(np.int64) if sets else np.empty(0, dtype=np.int64)))
         return pa.RecordBatch.from_arrays([ids, lists], names=["doc_id", "shingles"])
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = (documents.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
+    # The ids grow with the documents, so they are never broadcast, not even when few.
+    sets = (documents.select(F.col("doc_id").cast("long"), "text").join(wanted.hint("merge"), "doc_id", "left_semi")
             .mapInArrow(lambda batches: _over_sets(batches, size, finish), "doc_id long, shingles array<long>"))
     side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"s{x}"))
     both = F.size(F.array_intersect("sa", "sb"))
