@@ -1,6 +1,6 @@
 """Connected components of an undirected graph held as an edge table.
 
-Alternates two star contractions until nothing changes. The large star links
+Alternates two star contractions until only stars are left. The large star links
 every larger neighbour of a vertex to the smallest vertex around it, the small
 star does the same for the smaller ones. The table never outgrows the input,
 the number of rounds grows with the logarithm of the longest path, and a vertex
@@ -27,6 +27,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(centre.select("a", F.col("m").alias("b"))).distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every vertex has one smaller neighbour at most, and none if it has larger ones."""
+    ends = edges.select(F.col("a").alias("v"), F.lit(1).alias("above")).union(edges.select("b", F.lit(0)))
+    return ends.groupBy("v").agg(F.sum("above").alias("n"), F.min("above").alias("least")).where("n > 1 or n = 1 and least = 0").isEmpty()
+
+
 def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame:
     """(vertex, component) for every vertex with an edge to another vertex.
 
@@ -37,13 +43,8 @@ def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame
     """
     pairs = edges.select(F.col(first).alias("x"), F.col(second).alias("y")).where("x is not null and y is not null and x != y")
     stars = cut_lineage(pairs.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct())
-    before = None
-    while True:
+    while not _are_stars(stars):
         stars = cut_lineage(_small_star(_large_star(stars)))
-        state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
     roots = stars.select("b").distinct()
     return stars.select(F.col("a").alias("vertex"), F.col("b").alias("component")).union(
         roots.select("b", F.col("b").alias("component")))
