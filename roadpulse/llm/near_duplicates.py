@@ -5,7 +5,9 @@ order of the texts by its own run of signature values; texts that stand close
 together there share the longest prefixes and become candidates, so crowded
 regions are searched at a greater depth than sparse ones. Candidates whose
 signatures agree well enough are confirmed on the full shingle sets, and
-connected components of the confirmed links give the groups.
+connected components of the confirmed links give the groups. The closest
+candidates of every text go first; of the others only those are confirmed that
+could still join two groups.
 """
 
 from __future__ import annotations
@@ -106,7 +108,10 @@ def _agreement(sketches: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray
 
 
 def _neighbours(batches):
-    """Pairs of close texts in one sorted run of (tree, label, node, sketch); the last rows carry over between batches."""
+    """Pairs of close texts in one sorted run of (tree, label, node, sketch); the last rows carry over between batches.
+
+    ``closest`` marks links to the first text of a region and to a text's best neighbours.
+    """
     kept = None
     for batch in batches:
         label = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.uint32).reshape(-1, DEPTH)[:, :LEAST_DEPTH]
@@ -133,24 +138,27 @@ def _neighbours(batches):
         np.maximum.at(best[0], near[n:], like[n:])
         np.maximum.at(best[1], far[n:], like[n:])
         keep[n:] &= ~crowded[near[n:]] | (like[n:] >= best[0][near[n:]] - ALIKE) | (like[n:] >= best[1][far[n:]] - ALIKE)
-        found = np.unique(np.sort(np.column_stack([node[near[keep]], node[far[keep]]]), axis=1), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+        closest = (like >= best[0][near]) | (like >= best[1][far])
+        closest[:n] = True
+        ends = np.sort(np.column_stack([node[near[keep]], node[far[keep]]]), axis=1)
+        found = np.unique(np.column_stack([ends, closest[keep]]), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1]), pa.array(found[:, 2] > 0)], names=["a", "b", "closest"])
 
 
 def forest_candidates(texts: DataFrame) -> DataFrame:
     """Pairs (a, b), a < b, of nodes that are neighbours in some sorted order and may reach SIMILARITY.
 
-    ``texts`` has node, signature and sketch, one row per distinct text.
+    ``closest`` is true if one of them is the best neighbour of the other in some order. ``texts`` has node, signature and sketch, one row per distinct text.
     """
     orders = texts.select("node", "signature", "sketch", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
         "tree", F.expr(f"substring(signature, tree * {4 * DEPTH} + 1, {4 * DEPTH})").alias("label"), "node", "sketch")
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (orders.repartitionByRange(parts, "tree", "label", "node").sortWithinPartitions("tree", "label", "node")
-            .mapInArrow(_neighbours, "a long, b long").distinct())
+            .mapInArrow(_neighbours, "a long, b long, closest boolean").groupBy("a", "b").agg(F.max("closest").alias("closest")))
 
 
 def confirmed_links(documents: DataFrame, pairs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """The pairs whose full shingle sets reach SIMILARITY."""
+    """The rows of ``pairs`` whose texts a and b reach SIMILARITY on their full shingle sets."""
     def finish(ids, sets):
         lists = pa.ListArray.from_arrays(
             pa.array(np.concatenate(([0], np.cumsum([len(s) for s in sets]))), pa.int32()),
@@ -163,8 +171,23 @@ def confirmed_links(documents: DataFrame, pairs: DataFrame, size: int = SHINGLE_
     side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"s{x}"))
     both = F.size(F.array_intersect("sa", "sb"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .select("a", "b", both.alias("both"), (F.size("sa") + F.size("sb")).alias("total"))
-            .where(F.col("both") >= SIMILARITY * (F.col("total") - F.col("both"))).select("a", "b"))
+            .select(*pairs.columns, both.alias("both"), (F.size("sa") + F.size("sb")).alias("total"))
+            .where(F.col("both") >= SIMILARITY * (F.col("total") - F.col("both"))).select(pairs.columns))
+
+
+def _with_component(rows: DataFrame, node: str, groups: DataFrame, name: str) -> DataFrame:
+    """Adds ``name``, the component of ``node``, or the node itself where it has no links."""
+    found = groups.select(F.col("vertex").alias("_vertex"), F.col("component").alias("_component"))
+    return rows.join(found, F.col(node) == F.col("_vertex"), "left").withColumn(
+        name, F.coalesce("_component", node)).drop("_vertex", "_component")
+
+
+def linked_groups(documents: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``texts`` with ``class``, the smallest node that confirmed links of ``pairs`` lead to."""
+    near = materialize(connected_components(confirmed_links(documents, pairs.where("closest").select("a", "b")), "a", "b"))
+    rest = _with_component(_with_component(pairs.where("not closest").select("a", "b"), "a", near, "ga"), "b", near, "gb")
+    bridges = connected_components(confirmed_links(documents, materialize(rest.where("ga != gb"))), "ga", "gb")
+    return _with_component(_with_component(texts, "node", near, "group"), "group", bridges, "class")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -181,9 +204,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
               .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch")))
     texts = materialize(copies)
     pairs = materialize(forest_candidates(texts))
-    groups = connected_components(confirmed_links(documents, pairs), "a", "b")
-    classes = texts.select("content", "node").join(groups, texts.node == groups.vertex, "left").select(
-        "content", F.coalesce("component", "node").alias("class"))
+    classes = linked_groups(documents, texts.select("content", "node"), pairs).select("content", "class")
     found = signed.select("doc_id", "n_shingles", "content").join(classes, "content", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("class", "doc_id")).alias("component_id"))
     return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
