@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, functions as F
 from roadpulse.llm import texthash
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Texts put together at once; bounds a worker's memory.
+ROWS_AT_ONCE = 500
 LETTER, DIGIT, SPACE, OTHER, LEAD, STRANGE = range(6)
 
 
@@ -98,31 +100,33 @@ def _blocks(batches):
     pattern, kinds = regex.compile(PATTERN), _byte_kinds()
     powers, codes = texthash.Powers(), texthash.byte_codes()
     for batch in batches:
-        hashes, sizes, seen, words = [], [], [], []
-        for _, texts in texthash.text_slices(batch.column(1), powers):
+        numbered, sizes, seen, words = [], [], [], []
+        for _, texts in texthash.text_slices(batch.column(1), powers, texthash.SLICE_BYTES // 4):
             start = token_starts(texts, kinds, pattern)
             end = np.append(start[1:], len(texts.data))[:len(start)]
             found = texthash.mix(texts.span_hashes(texts.prefix(codes), start, end))
             distinct, at, number = np.unique(found, return_index=True, return_inverse=True)
-            hashes.append((distinct, number))
+            numbered.append(number.astype(np.uint32))
             sizes.append(np.diff(texts.index_of(start)))
             body, cuts = _gather(texts.data, start[at], (end - start)[at])
             seen.append(distinct)
             words.append(pa.BinaryArray.from_buffers(
                 pa.binary(), len(at), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(body)]))
-        if not hashes:
+        if not numbered:
             continue
         distinct, at, merged = np.unique(np.concatenate(seen), return_index=True, return_inverse=True)
         cuts = np.cumsum([0, *(len(d) for d in seen)])
-        numbers = np.concatenate([merged[cuts[k]:cuts[k + 1]][number] for k, (_, number) in enumerate(hashes)])
-        often = np.argsort(-np.bincount(numbers, minlength=len(distinct)), kind="stable")
+        # Slice by slice, as 64-bit values of all words of a batch at once would take hundreds of megabytes.
+        parts = [merged[cuts[k]:cuts[k + 1]].astype(np.uint32)[number] for k, number in enumerate(numbered)]
+        often = np.argsort(-sum(np.bincount(p, minlength=len(distinct)) for p in parts), kind="stable")
         rank = np.empty(len(often), dtype=np.uint32)
         rank[often] = np.arange(len(often), dtype=np.uint32)
-        numbers, sizes = rank[numbers], np.concatenate(sizes)
         ids = np.frombuffer(str(batch.column(0).to_pylist()).encode(), dtype=np.uint8)
-        place = np.arange(len(numbers), dtype=np.uint64)
-        block = np.array([texthash.mix(distinct[often][numbers] + texthash.mix(place)).sum(),
-                          texthash.mix(ids + texthash.mix(np.arange(len(ids), dtype=np.uint64))).sum()]).sum()
+        sums, place = [texthash.mix(ids + texthash.mix(np.arange(len(ids), dtype=np.uint64))).sum()], 0
+        for p in parts:
+            sums.append(texthash.mix(distinct[p] + texthash.mix(np.arange(place, place + len(p), dtype=np.uint64))).sum())
+            place += len(p)
+        block, sizes, numbers = np.array(sums).sum(), np.concatenate(sizes), rank[np.concatenate(parts)]
         yield int(block.view(np.int64)), batch.column(0), sizes, numbers, pa.concat_arrays(words).take(pa.array(at[often]))
 
 
@@ -182,11 +186,13 @@ def _assemble(texts: pa.Table, words: pa.Table, width: str) -> pa.Table:
     for k in range(texts.num_rows):
         sizes = texts.column("sizes")[k].values.to_numpy()
         numbers = _unpack(texts.column("numbers")[k].as_py(), int(sizes.sum()))
-        counts = np.diff(cuts)[numbers].astype(np.int64)
-        body, ends = _gather(ids, cuts[numbers].astype(np.int64), counts)
-        offsets = ends[np.concatenate(([0], np.cumsum(sizes)))]
+        bounds = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
         doc_ids.append(texts.column("doc_ids")[k].values)
-        lists.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(body, pa.int32())))
+        for first in range(0, len(sizes), ROWS_AT_ONCE):
+            ends = bounds[first:first + ROWS_AT_ONCE + 1]
+            here = numbers[ends[0]:ends[-1]]
+            body, offsets = _gather(ids, cuts[here].astype(np.int64), np.diff(cuts)[here].astype(np.int64))
+            lists.append(pa.ListArray.from_arrays(pa.array(offsets[ends - ends[0]], pa.int32()), pa.array(body, pa.int32())))
     schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
     return pa.Table.from_arrays([pa.chunked_array(doc_ids, pa.int64()), pa.chunked_array(lists, pa.list_(pa.int32()))], schema=schema)
 
@@ -224,9 +230,8 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         sizes = np.array([-1 if t is None else len(t) for t in tokens], dtype=np.int64)
         cuts, body = np.cumsum(np.maximum(sizes, 0)) - np.maximum(sizes, 0), np.frombuffer(b"".join(t or b"" for t in tokens), dtype=np.uint8)
         for batch in batches:
-            # A few rows at a time: the bytes of a batch are gathered at once.
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
+            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(first, ROWS_AT_ONCE)
                 lists = part.column(names.index("ids"))
                 ids = lists.flatten().to_numpy()
                 if len(ids) and (ids.min() < 0 or ids.max() >= len(sizes) or (sizes[ids] < 0).any()):
