@@ -118,6 +118,7 @@ def _blocks(batches):
         cuts = np.cumsum([0, *(len(d) for d in seen)])
         # Slice by slice, as 64-bit values of all words of a batch at once would take hundreds of megabytes.
         parts = [merged[cuts[k]:cuts[k + 1]].astype(np.uint32)[number] for k, number in enumerate(numbered)]
+        del numbered, merged
         often = np.argsort(-sum(np.bincount(p, minlength=len(distinct)) for p in parts), kind="stable")
         rank = np.empty(len(often), dtype=np.uint32)
         rank[often] = np.arange(len(often), dtype=np.uint32)
@@ -126,13 +127,14 @@ def _blocks(batches):
         for p in parts:
             sums.append(texthash.mix(distinct[p] + texthash.mix(np.arange(place, place + len(p), dtype=np.uint64))).sum())
             place += len(p)
-        block, sizes, numbers = np.array(sums).sum(), np.concatenate(sizes), rank[np.concatenate(parts)]
+        block, sizes, numbers = np.array(sums).sum(), np.concatenate(sizes), np.concatenate([rank[p] for p in parts])
         yield int(block.view(np.int64)), batch.column(0), sizes, numbers, pa.concat_arrays(words).take(pa.array(at[often]))
 
 
 def _pack(numbers: np.ndarray) -> bytes:
     """Compressed numbers, all lowest bytes first: the higher ones are mostly zero and shrink to little."""
-    return pa.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), "zstd", asbytes=True)
+    planes = np.ascontiguousarray(numbers.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4).T)
+    return pa.compress(pa.py_buffer(planes), "zstd", asbytes=True)
 
 
 def _unpack(body: bytes, count: int) -> np.ndarray:

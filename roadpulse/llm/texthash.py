@@ -52,7 +52,7 @@ class Powers:
 
     def reach(self, n: int) -> None:
         if n >= len(self.up):
-            size = max(n + 1, SLICE_BYTES + 1)
+            size = max(n + 1, 2 * len(self.up), 1 << 16)
             with np.errstate(over="ignore"):
                 self.up, self.down = (np.multiply.accumulate(np.concatenate(
                     ([np.uint64(1)], np.full(size - 1, b, dtype=np.uint64)))) for b in (BASE, INVERSE))
