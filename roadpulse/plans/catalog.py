@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from roadpulse.plans import alerts, deliveries, demand, evaluation, graph, network, streaming, training, traffic
+from roadpulse.plans import alerts, deliveries, demand, evaluation, graph, monitoring, network, streaming, training, traffic
 
 QUERIES = {
     # training
@@ -91,6 +91,10 @@ QUERIES = {
     "timing_density": deliveries.timing_density,
     "latency_percentiles": deliveries.latency_percentiles,
     "approx_latency_percentiles": deliveries.approx_latency_percentiles,
+    # detection quality
+    "audit_published_anomalies": monitoring.audit_published_anomalies,
+    "skipped_link_readings": monitoring.skipped_link_readings,
+    "score_slow_traffic_detector": monitoring.score_slow_traffic_detector,
     # streaming jobs
     "stream_ping_speeds": streaming.stream_ping_speeds,
     "stream_ping_speeds_ignore_late": streaming.stream_ping_speeds_ignore_late,
