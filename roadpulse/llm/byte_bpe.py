@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 from roadpulse.llm import texthash
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Texts put together at once; bounds a worker's memory.
+# Texts decoded at once; bounds a worker's memory.
 ROWS_AT_ONCE = 500
 LETTER, DIGIT, SPACE, OTHER, LEAD, STRANGE = range(6)
 
@@ -94,7 +94,10 @@ def _gather(data: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.n
 
 
 def _blocks(batches):
-    """Per batch of documents: block number, ids, tokens per text, the texts as word numbers, and the distinct words."""
+    """Per batch of documents: block number, ids, words per text, the texts as word numbers, and the distinct words.
+
+    The second and third come as one array for each slice of the batch.
+    """
     import regex
 
     pattern, kinds = regex.compile(PATTERN), _byte_kinds()
@@ -127,8 +130,7 @@ def _blocks(batches):
         for p in parts:
             sums.append(texthash.mix(distinct[p] + texthash.mix(np.arange(place, place + len(p), dtype=np.uint64))).sum())
             place += len(p)
-        block, sizes, numbers = np.array(sums).sum(), np.concatenate(sizes), np.concatenate([rank[p] for p in parts])
-        yield int(block.view(np.int64)), batch.column(0), sizes, numbers, pa.concat_arrays(words).take(pa.array(at[often]))
+        yield int(np.array(sums).sum().view(np.int64)), batch.column(0), sizes, [rank[p] for p in parts], pa.concat_arrays(words).take(pa.array(at[often]))
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -145,8 +147,9 @@ def _unpack(body: bytes, count: int) -> np.ndarray:
 def _texts_of_blocks(batches):
     for block, ids, sizes, numbers, _ in _blocks(batches):
         yield pa.RecordBatch.from_arrays(
-            [pa.array([block]), pa.array([ids.to_pylist()], pa.list_(pa.int64())), pa.array([sizes.astype(np.int32)], pa.list_(pa.int32())),
-             pa.array([_pack(numbers)], pa.binary())],
+            [pa.array([block]), pa.array([ids.to_pylist()], pa.list_(pa.int64())),
+             pa.array([[s.astype(np.int32) for s in sizes]], pa.list_(pa.list_(pa.int32()))),
+             pa.array([[_pack(n) for n in numbers]], pa.list_(pa.binary()))],
             names=["block", "doc_ids", "sizes", "numbers"])
 
 
@@ -184,17 +187,14 @@ def _assemble(texts: pa.Table, words: pa.Table, width: str) -> pa.Table:
     coded = words.column("ids").combine_chunks().take(pa.array(at)) if len(at) else pa.array([], pa.binary())
     cuts = np.frombuffer(coded.buffers()[1], dtype=np.int32)[:len(coded) + 1] // np.dtype(width).itemsize if len(coded) else np.zeros(1, dtype=np.int32)
     ids = np.frombuffer(coded.buffers()[2], dtype=width).astype(np.int32) if len(coded) else np.empty(0, dtype=np.int32)
-    doc_ids, lists = [], []
+    counts, doc_ids, lists = np.diff(cuts).astype(np.int64), [], []
     for k in range(texts.num_rows):
-        sizes = texts.column("sizes")[k].values.to_numpy()
-        numbers = _unpack(texts.column("numbers")[k].as_py(), int(sizes.sum()))
-        bounds = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
         doc_ids.append(texts.column("doc_ids")[k].values)
-        for first in range(0, len(sizes), ROWS_AT_ONCE):
-            ends = bounds[first:first + ROWS_AT_ONCE + 1]
-            here = numbers[ends[0]:ends[-1]]
-            body, offsets = _gather(ids, cuts[here].astype(np.int64), np.diff(cuts)[here].astype(np.int64))
-            lists.append(pa.ListArray.from_arrays(pa.array(offsets[ends - ends[0]], pa.int32()), pa.array(body, pa.int32())))
+        for packed, sizes in zip(texts.column("numbers")[k].values, texts.column("sizes")[k].values):
+            ends = np.concatenate(([0], np.cumsum(sizes.values.to_numpy(), dtype=np.int64)))
+            numbers = _unpack(packed.as_py(), int(ends[-1]))
+            body, offsets = _gather(ids, cuts[numbers].astype(np.int64), counts[numbers])
+            lists.append(pa.ListArray.from_arrays(pa.array(offsets[ends], pa.int32()), pa.array(body, pa.int32())))
     schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
     return pa.Table.from_arrays([pa.chunked_array(doc_ids, pa.int64()), pa.chunked_array(lists, pa.list_(pa.int32()))], schema=schema)
 
@@ -211,7 +211,7 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     words = (rows.mapInArrow(_words_of_blocks, "block long, number int, word binary")
              .repartition("word").sortWithinPartitions("word").mapInArrow(_encoder(sent, width), "block long, number int, ids binary"))
-    texts = rows.mapInArrow(_texts_of_blocks, "block long, doc_ids array<long>, sizes array<int>, numbers binary")
+    texts = rows.mapInArrow(_texts_of_blocks, "block long, doc_ids array<long>, sizes array<array<int>>, numbers array<binary>")
     return texts.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(_assembler(width), "doc_id long, ids array<int>")
 
 
