@@ -18,8 +18,6 @@ from pyspark.sql import DataFrame, functions as F
 from roadpulse.llm import texthash
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Texts decoded at once; bounds a worker's memory.
-ROWS_AT_ONCE = 500
 LETTER, DIGIT, SPACE, OTHER, LEAD, STRANGE = range(6)
 
 
@@ -218,30 +216,14 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Adds ``bytes``, the text that the ``ids`` stand for, looked up in the table of token bytes.
 
-    The table has one row per token of the vocabulary, so its size is fixed.
-    Unknown ids raise an error.
+    The table has one entry per token of the vocabulary, so its size is fixed.
+    Null ids give an empty text; unknown ids raise an error. Decoding runs
+    without Python workers, so executors need memory for encoding only.
     """
-    table: list[bytes | None] = [None] * (max(ranks.values(), default=-1) + 1)
+    table = ["-"] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
-        table[rank] = token
-    sent = encoded.sparkSession.sparkContext.broadcast(table)
-    names = encoded.columns
-
-    def run(batches):
-        tokens = sent.value
-        sizes = np.array([-1 if t is None else len(t) for t in tokens], dtype=np.int64)
-        cuts, body = np.cumsum(np.maximum(sizes, 0)) - np.maximum(sizes, 0), np.frombuffer(b"".join(t or b"" for t in tokens), dtype=np.uint8)
-        for batch in batches:
-            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(first, ROWS_AT_ONCE)
-                lists = part.column(names.index("ids"))
-                ids = lists.flatten().to_numpy()
-                if len(ids) and (ids.min() < 0 or ids.max() >= len(sizes) or (sizes[ids] < 0).any()):
-                    raise ValueError("token id outside the vocabulary")
-                text, ends = _gather(body, cuts[ids], sizes[ids])
-                counts = pa.compute.list_value_length(lists).fill_null(0).to_numpy()
-                offsets = ends[np.concatenate(([0], np.cumsum(counts)))].astype(np.int32)
-                decoded = pa.BinaryArray.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(text)])
-                yield pa.RecordBatch.from_arrays([*part.columns, decoded], names=[*names, "bytes"])
-
-    return encoded.mapInArrow(run, encoded.withColumn("bytes", F.lit(b"").cast("binary")).schema)
+        table[rank] = token.hex()
+    tokens = F.split(F.lit(",".join(table)), ",")
+    # Ids without a token leave a sign that is no hexadecimal digit, so unhex gives null for the whole text.
+    digits = F.array_join(F.transform(F.coalesce("ids", F.array().cast("array<int>")), lambda i: F.get(tokens, i)), "", "-")
+    return encoded.withColumn("bytes", F.coalesce(F.unhex(digits), F.raise_error(F.lit("token id outside the vocabulary"))))

@@ -36,6 +36,15 @@ def test_ids_are_those_of_tiktoken_and_decode(spark, ranks, tmp_path_factory):
     assert encode_documents(spark.read.parquet(path).limit(0), ranks).count() == 0
 
 
+
+def test_decoding_of_missing_and_unknown_ids(spark):
+    ranks = {bytes([b]): b for b in range(256)} | {b"\xc3\xa4": 300}
+    rows = spark.createDataFrame([(1, [300, 65]), (2, []), (3, None), (4, [195])], "doc_id long, ids array<int>")
+    assert [bytes(r.bytes) for r in decode_documents(rows, ranks).orderBy("doc_id").collect()] == ["äA".encode(), b"", b"", b"\xc3"]
+    for unknown in (299, 301, -1):
+        with pytest.raises(Exception, match="outside the vocabulary"):
+            decode_documents(spark.createDataFrame([(1, [65, unknown])], "doc_id long, ids array<int>"), ranks).collect()
+
 def test_packed_rows_give_documents_back(spark):
     chance = random.Random(4)
     documents = {k: [chance.randrange(1, 9999) for _ in range(chance.choice([0, 1, 7, 15, 16, 17, 60]))] for k in range(200)}
