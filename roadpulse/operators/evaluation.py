@@ -115,47 +115,42 @@ def scenario_deltas(arrivals: DataFrame, before: str = CLOSURES_SCENARIO, after:
                     (F.col("_dist_boards") - F.col("_dist_events")).alias("delta_distance"))
 
 
-def _replicate_sums(pdf, n_boot: int, block_size: int, seed: int):
-    """Poisson-bootstrap partial sums for one (scenario, measure, block, bucket) group of pooled values.
+def _replicate_sums(n_boot: int, seed: int):
+    """Poisson-bootstrap partial sums of a partition of pooled values.
 
-    Returns, per replicate of the block, the weighted sum and the weight total
-    over the group's values; summing them over buckets gives each replicate's mean.
+    Returns, per scenario, measure and replicate, the weighted sum and the
+    weight total over the partition; their sums over all partitions give each
+    replicate's mean. A value's weights depend on the value alone, not on the
+    partition it is in.
     """
-    import zlib
-
-    import numpy as np
-    import pandas as pd
-
-    pdf = pdf.sort_values("value", kind="mergesort")
-    scenario, measure = pdf["scenario"].iat[0], pdf["measure"].iat[0]
-    block, bucket = int(pdf["block"].iat[0]), int(pdf["bucket"].iat[0])
-    reps = np.arange(block * block_size, min(n_boot, (block + 1) * block_size))
-    rng = np.random.default_rng(zlib.crc32(f"{scenario}|{measure}|{block}|{bucket}|{seed}".encode()))
-    values = pdf["value"].to_numpy(dtype="float64")
-    k = pdf["k"].to_numpy(dtype="float64")
-    sums, totals = np.empty(len(reps)), np.empty(len(reps))
-    # Draw replicate weights a few rows at a time so memory stays near 2M numbers.
-    step = max(1, min(len(reps), 2_000_000 // max(1, len(values))))
-    for lo in range(0, len(reps), step):
-        w = rng.poisson(k[None, :], size=(min(step, len(reps) - lo), len(values)))
-        sums[lo:lo + len(w)], totals[lo:lo + len(w)] = w @ values, w.sum(axis=1)
-    return pd.DataFrame({"scenario": scenario, "measure": measure, "rep": reps.astype("int32"),
-                         "wsum": sums, "wtotal": totals})
+    def run(frames):
+        import numpy as np
+        import pandas as pd
+
+        sums = {}
+        for frame in frames:
+            for scenario, measure, value, k, key in frame.itertuples(index=False):
+                draws = np.random.Generator(np.random.Philox(key=[key & (1 << 64) - 1, seed])).poisson(k, n_boot)
+                total = sums.setdefault((scenario, measure), np.zeros((2, n_boot)))
+                total[0] += value * draws
+                total[1] += draws
+        for (scenario, measure), (weighted, total) in sums.items():
+            yield pd.DataFrame({"scenario": scenario, "measure": measure, "rep": np.arange(n_boot, dtype="int32"),
+                                "wsum": weighted, "wtotal": total})
+
+    return run
 
 
 def bootstrap_intervals(arrivals: DataFrame, measures: Sequence[str] = ("duration", "distance"),
-                        n_boot: int = 1000, level: float = 0.95, seed: int = 17, block_size: int = 50,
-                        buckets: int = 8) -> DataFrame:
+                        n_boot: int = 1000, level: float = 0.95, seed: int = 17) -> DataFrame:
     """Percentile-bootstrap interval of each scenario's mean, per measure.
 
     Poisson bootstrap: every row gets an independent Poisson(1) weight per
     replicate. Rows with equal values are pooled first -- the sum of k
     Poisson(1) weights is Poisson(k) -- so the work grows with distinct values,
-    not rows. Replicates are split into blocks and values into hash buckets;
-    each (scenario, measure, block, bucket) group draws its weights with NumPy
-    from a seed derived from the group and returns partial sums per replicate,
-    which Spark adds up. Reruns give the same interval, and no group holds more
-    than a bucket of one scenario's distinct values.
+    not rows. Each task draws the weights of its values one value at a time, from
+    a seed derived from the value, and keeps only the sums per replicate, which
+    Spark adds up. Reruns draw the same weights, however the values are spread.
     """
     vals = None
     for m in measures:
@@ -164,20 +159,15 @@ def bootstrap_intervals(arrivals: DataFrame, measures: Sequence[str] = ("duratio
     vals = vals.filter(F.col("value").isNotNull())
     stats = vals.groupBy("scenario", "measure").agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"))
     counts = (vals.groupBy("scenario", "measure", "value").agg(F.count(F.lit(1)).cast("double").alias("k"))
-              .withColumn("bucket", F.pmod(F.xxhash64("value"), F.lit(buckets)).cast("int")))
-    n_blocks = -(-n_boot // block_size)
-    blocks = counts.sparkSession.range(n_blocks).select(F.col("id").cast("int").alias("block"))
-    # The block table has a fixed, small number of rows.
-    work = counts.crossJoin(F.broadcast(blocks))
-    # A fixed partition count spreads the groups over tasks; adaptive execution
+              .withColumn("key", F.xxhash64("scenario", "measure", "value")))
+    # A fixed partition count spreads the values over tasks; adaptive execution
     # would otherwise merge this small shuffle into one Python task.
-    work = work.repartition(max(2, counts.sparkSession.sparkContext.defaultParallelism * 2),
-                            "scenario", "measure", "block", "bucket")
-    partial = (work.groupBy("scenario", "measure", "block", "bucket")
-               .applyInPandas(lambda pdf: _replicate_sums(pdf, n_boot, block_size, seed),
-                              "scenario string, measure string, rep int, wsum double, wtotal double"))
+    work = counts.repartition(max(2, counts.sparkSession.sparkContext.defaultParallelism * 2), "key")
+    partial = work.mapInPandas(_replicate_sums(n_boot, seed),
+                               "scenario string, measure string, rep int, wsum double, wtotal double")
+    # Rounding drops the last digits, which depend on the order of the sums.
     rep_means = (partial.groupBy("scenario", "measure", "rep")
-                 .agg((F.sum("wsum") / F.sum("wtotal")).alias("rep_mean"))
+                 .agg(F.round(F.sum("wsum") / F.sum("wtotal"), 6).alias("rep_mean"))
                  .filter(F.col("rep_mean").isNotNull() & ~F.isnan("rep_mean")))
     alpha = (1 - level) / 2
     bounds = rep_means.groupBy("scenario", "measure").agg(

@@ -27,6 +27,18 @@ def select_channel(messages: DataFrame, pattern: str = SIMULATED_LOCATION_KEY) -
     return messages.filter(F.col("routing_key").rlike(pattern))
 
 
+def pings_from_records(records: DataFrame) -> DataFrame:
+    """Broker messages that were forwarded to a topic, as the ping jobs take them.
+
+    The record's key is the routing key. Delivery tags grow with the offset
+    within a partition, so a vehicle's pings keep their order if its key always
+    goes to one partition, as it does by default.
+    """
+    tag = F.shiftleft(F.col("kafka_partition").cast("long"), 44) + F.col("kafka_offset")
+    return records.select(tag.alias("delivery_tag"), F.col("record_key").alias("routing_key"),
+                          F.col("record_value").alias("body"), F.col("record_time").alias("received_at"))
+
+
 def decode_pings(messages: DataFrame) -> DataFrame:
     """Add vehicle_id, tick, link_id (the link just travelled) and valid from the JSON body."""
     j = decode_json(F.col("body"), schemas.PING_JSON)
