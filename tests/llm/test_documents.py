@@ -118,6 +118,18 @@ def test_crowded_regions_keep_their_links():
     assert np.abs(agree - true).max() < 0.25 and np.abs(agree - true).mean() < 0.06
 
 
+def test_all_edited_copies_join_their_original(spark):
+    """Made-up copies that are close to one original only, whose id lies in the middle of theirs."""
+    chance = random.Random(4)
+    original = [f"w{k}" for k in range(400)]
+    texts = []
+    for k in range(1201):
+        edited = set(chance.sample(range(400), 10)) if k != 600 else ()
+        texts.append(" ".join(f"e{k}" if i in edited else w for i, w in enumerate(original)))
+    found = near_duplicates(frame(spark, enumerate(texts))).collect()
+    assert {r.component_id for r in found} == {0} and sum(r.kept for r in found) == 1
+
+
 @pytest.mark.parametrize("length", [64, 100])
 def test_repeats_match_a_set_of_all_strings(spark, corpus, length):
     seen, wanted = set(), {}
