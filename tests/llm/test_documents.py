@@ -130,6 +130,21 @@ def test_all_edited_copies_join_their_original(spark):
     assert {r.component_id for r in found} == {0} and sum(r.kept for r in found) == 1
 
 
+def test_versions_with_closer_copies_are_linked(spark):
+    """Two made-up versions of a text reach the similarity only with each other, and each has many closer copies."""
+    chance, places = random.Random(6), list(range(10, 390, 10))
+    chance.shuffle(places)
+
+    def edit(words, at, mark):
+        return [mark if i in at else w for i, w in enumerate(words)]
+
+    one = [f"w{k}" for k in range(400)]
+    two = edit(one, places[:11], "other")
+    texts = [edit(v, chance.sample(places[11:], 1), f"{name}{k}") for k in range(40) for name, v in (("a", one), ("b", two))]
+    found = near_duplicates(frame(spark, enumerate(" ".join(t) for t in [*texts[:40], one, two, *texts[40:]]))).collect()
+    assert {r.component_id for r in found} == {0}
+
+
 @pytest.mark.parametrize("length", [64, 100])
 def test_repeats_match_a_set_of_all_strings(spark, corpus, length):
     seen, wanted = set(), {}
