@@ -27,6 +27,14 @@ def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
+def _one_per_id(docs: DataFrame) -> DataFrame:
+    """One row of every doc_id; rows without doc_id all stay."""
+    # Written first, so that texts are only moved where ids are repeated.
+    again = materialize(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    copies = docs.join(again, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return docs.join(again, "doc_id", "left_anti").select(docs.columns).union(copies)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the fixed quality rules or the trained judgement."""
     model = train_quality_model(docs, spark.read.parquet(table_path(sf_dir, "labels")))
@@ -35,6 +43,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of smallest id in each group of near duplicates, and one of fully repeated rows."""
+    docs = _one_per_id(docs)
     return _kept(docs, near_duplicates(docs).where("not kept"))
 
 
@@ -48,7 +57,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
             texts = [t.decode("utf-8", "ignore") for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["doc_id", "text"])
 
-    changed = remove_repeats(docs).where("n_removed > 0").select("doc_id", "kept").mapInArrow(decoded, "doc_id long, text string")
+    changed = remove_repeats(_one_per_id(docs)).where("n_removed > 0").select("doc_id", "kept").mapInArrow(decoded, "doc_id long, text string")
     left = docs.join(changed.select("doc_id", F.col("text").alias("_left")), "doc_id", "left")
     left = left.where("_left is null or trim(_left) != ''").withColumn("text", F.coalesce("_left", "text"))
     if "n_chars" in docs.columns:
