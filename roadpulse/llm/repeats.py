@@ -249,9 +249,15 @@ def _sort_snippets(length):
              pa.array(np.diff(np.append(new, len(at))).astype(np.int32))], names=["doc_id", "begin", "strings"])
 
     def run(batches):
-        powers, held = texthash.Powers(), []
+        powers, held, last = texthash.Powers(), [], None
         for batch in batches:
-            held.append(batch)
+            if not batch.num_rows:
+                continue
+            # Repeated rows of a document give the same snippets again; one of each is enough.
+            keys = np.column_stack([batch.column(k).to_numpy() for k in range(3)])
+            fresh = np.concatenate(([last is None or (keys[0] != last).any()], (keys[1:] != keys[:-1]).any(axis=1)))
+            last = keys[-1]
+            held.append(batch.filter(pa.array(fresh)))
             if sum(b.num_rows for b in held) >= SORT_ROWS:
                 rows = pa.Table.from_batches(held)
                 gram = rows.column(0).to_numpy()
@@ -311,7 +317,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         F.collect_list(F.struct("gram", "begin", "strings", "anchor")).alias("cells"))
     partly = (texts.join(wanted, "doc_id", "left")
               .mapInArrow(_cut_snippets(length), "gram long, doc_id long, begin int, strings int, anchor int, snippet binary")
-              .repartition("gram").sortWithinPartitions("gram")
+              .repartition("gram").sortWithinPartitions("gram", "doc_id", "begin")
               .mapInArrow(_sort_snippets(length), "doc_id long, begin int, strings int"))
     repeats = settled.where("not differs").select("doc_id", "begin", "strings").union(partly).groupBy("doc_id").agg(
         F.collect_list(F.struct("begin", "strings")).alias("repeats"))

@@ -169,6 +169,15 @@ def test_repeats_of_odd_rows(spark):
     assert remove_repeats(frame(spark, [(1, text)]).limit(0)).count() == 0
 
 
+def test_repeated_rows_keep_what_surrounds_a_shared_passage(spark):
+    chance = random.Random(7)
+    part = lambda letters, n: "".join(chance.choice(letters) for _ in range(n))
+    passage = part("abcdefgh", 150)
+    one, two = part("ijkl", 200) + passage + part("ijkl", 200), part("mnop", 200) + passage + part("mnop", 200)
+    rows = remove_repeats(frame(spark, [(1, one), (1, one), (2, two)])).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in rows) == [(1, 0), (1, 0), (2, 150)]
+
+
 def test_suffix_order_is_alphabetical():
     chance = random.Random(2)
     parts = ["".join(chance.choice("ab") for _ in range(chance.randint(1, 12))) for _ in range(200)]
