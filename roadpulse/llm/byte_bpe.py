@@ -84,13 +84,6 @@ def token_starts(texts: texthash.Texts, kinds: np.ndarray, pattern) -> np.ndarra
     return np.flatnonzero(start)
 
 
-def _gather(data: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Concatenation of ``data[begin:begin + size]``, and the offsets of the parts."""
-    ends = np.cumsum(size)
-    total = int(ends[-1]) if len(ends) else 0
-    return data[np.repeat(begin - ends + size, size) + np.arange(total)], np.concatenate(([0], ends))
-
-
 def _blocks(batches):
     """Per batch of documents: block number, ids, words per text, the texts as word numbers, and the distinct words.
 
@@ -105,14 +98,12 @@ def _blocks(batches):
         for _, texts in texthash.text_slices(batch.column(1), powers, texthash.SLICE_BYTES // 4):
             start = token_starts(texts, kinds, pattern)
             end = np.append(start[1:], len(texts.data))[:len(start)]
-            found = texthash.mix(texts.span_hashes(texts.prefix(codes), start, end))
+            found = texthash.mix(texts.word_hashes(texts.prefix(codes), start, end))
             distinct, at, number = np.unique(found, return_index=True, return_inverse=True)
             numbered.append(number.astype(np.uint32))
             sizes.append(np.diff(texts.index_of(start)))
-            body, cuts = _gather(texts.data, start[at], (end - start)[at])
             seen.append(distinct)
-            words.append(pa.BinaryArray.from_buffers(
-                pa.binary(), len(at), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(body)]))
+            words.append(texthash.strings(texts.data, start[at], end[at]))
         if not numbered:
             continue
         distinct, at, merged = np.unique(np.concatenate(seen), return_index=True, return_inverse=True)
@@ -191,7 +182,7 @@ def _assemble(texts: pa.Table, words: pa.Table, width: str) -> pa.Table:
         for packed, sizes in zip(texts.column("numbers")[k].values, texts.column("sizes")[k].values):
             ends = np.concatenate(([0], np.cumsum(sizes.values.to_numpy(), dtype=np.int64)))
             numbers = _unpack(packed.as_py(), int(ends[-1]))
-            body, offsets = _gather(ids, cuts[numbers].astype(np.int64), counts[numbers])
+            body, offsets = texthash.gather(ids, cuts[numbers].astype(np.int64), counts[numbers])
             lists.append(pa.ListArray.from_arrays(pa.array(offsets[ends], pa.int32()), pa.array(body, pa.int32())))
     schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
     return pa.Table.from_arrays([pa.chunked_array(doc_ids, pa.int64()), pa.chunked_array(lists, pa.list_(pa.int32()))], schema=schema)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadpulse.llm.byte_bpe import decode_documents, encode_documents, read_ranks
+from roadpulse.llm import collocations
 from roadpulse.llm.chat import CHAT, format_conversations, read_conversation
 from roadpulse.llm.leaks import find_leaks
 from roadpulse.llm.main_text import extract_main_text, train_extractor
@@ -17,6 +18,8 @@ from roadpulse.llm.near_duplicates import near_duplicates
 from roadpulse.llm.packing import pack_tokens
 from roadpulse.llm.quality import judge_quality, train_quality_model
 from roadpulse.llm.repeats import remove_repeats
+from roadpulse.llm.search import build_index, rank_documents
+from roadpulse.llm.sharding import ROW_BYTES, write_shards
 from roadpulse.llm.url_filters import filter_urls, rule_table
 from roadpulse.llm.warc import read_archives, write_archives
 from roadpulse.session import scratch_dir
@@ -103,3 +106,21 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page, and its length in characters."""
     texts = extract_main_text(_table(spark, tables_dir, "pages"), train_extractor())
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sizes, checksums and places of all documents, taken from the 40 shards that they were written to."""
+    text = F.coalesce("text", F.lit(""))
+    return write_shards(_table(spark, tables_dir, "documents"), scratch_dir(spark, "shards"), 40).select(
+        "doc_id", (F.octet_length(text).cast("long") + ROW_BYTES).alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best documents for the text of each benchmark item."""
+    return rank_documents(build_index(_table(spark, tables_dir, "documents")), _table(spark, tables_dir, "benchmark"))
+
+
+def frequent_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))

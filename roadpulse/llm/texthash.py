@@ -10,6 +10,7 @@ random 64-bit codes first, which keeps the hash free of structure.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ BASE = 0xB492B66FBE98F273
 INVERSE = pow(BASE, -1, 1 << 64)
 SLICE_BYTES = 2 << 20
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
+LONG_WORD = 128         # crafted strings of some hundred bytes can share a polynomial hash modulo 2 ** 64
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -78,6 +80,17 @@ class Texts:
         """Hashes of the spans, equal for equal content wherever it lies."""
         return (prefix[end] - prefix[begin]) * self.powers.down[begin]
 
+    def word_hashes(self, prefix: np.ndarray, begin: np.ndarray, end: np.ndarray, fold: np.ndarray | None = None) -> np.ndarray:
+        """Like ``span_hashes``, but long words are digested, so that none can be crafted to collide.
+
+        ``fold`` maps byte values that count as equal to one of them.
+        """
+        found = self.span_hashes(prefix, begin, end)
+        for k in np.flatnonzero(end - begin >= LONG_WORD):
+            word = self.data[begin[k]:end[k]]
+            found[k] = int.from_bytes(blake2b(word if fold is None else fold[word], digest_size=8).digest(), "little")
+        return found
+
     def runs(self, member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Begins and ends of the maximal runs of member bytes within single texts."""
         n = len(self.data)
@@ -123,6 +136,26 @@ def text_slices(column: pa.Array, powers: Powers, limit: int = SLICE_BYTES) -> I
         first = last
 
 
+def gather(data: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Concatenation of ``data[begin:begin + size]``, and the offsets of the parts."""
+    ends = np.cumsum(size)
+    total = int(ends[-1]) if len(ends) else 0
+    return data[np.repeat(begin - ends + size, size) + np.arange(total)], np.concatenate(([0], ends))
+
+
+def lower_case() -> np.ndarray:
+    """Maps the byte values of A-Z to a-z and all others to themselves."""
+    table = np.arange(256, dtype=np.uint8)
+    table[65:91] += 32
+    return table
+
+
+def strings(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The spans as a column of binary values."""
+    body, cuts = gather(data, begin, end - begin)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(body)])
+
+
 def owners(index: np.ndarray) -> np.ndarray:
     """The text number of each item, from the first item index of every text."""
     return np.repeat(np.arange(len(index) - 1), np.diff(index))
