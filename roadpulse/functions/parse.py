@@ -8,7 +8,7 @@ failing the job (ANSI mode raises on bad casts).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +20,17 @@ def decode_json(text: Column, schema: T.StructType) -> Column:
     after its object is no valid JSON.
     """
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 1, parsed[0])
+    # Through a lambda, as naming the parsed value twice would parse twice.
+    return F.transform(F.array(parsed), lambda p: F.when(F.size(p) == 1, p[0]))[0]
+
+
+def with_json(rows: DataFrame, text: str, schema: T.StructType, name: str) -> DataFrame:
+    """Add ``name``, the decoded JSON of column ``text``.
+
+    The value passes through a generator. Spark would otherwise copy the parser
+    into every filter and expression that uses one of the fields.
+    """
+    return rows.select("*", F.explode_outer(F.array(decode_json(F.col(text), schema))).alias(name))
 
 
 def integer_text(text: Column) -> Column:

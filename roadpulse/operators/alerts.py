@@ -151,3 +151,33 @@ def top_ranked(df: DataFrame, order: list, n: int) -> DataFrame:
     """The first ``n`` rows in ``order`` with a 1-based rank; a distributed top-k, then ranking of n rows."""
     top = df.orderBy(*order).limit(n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def drivers_warned(alerts: DataFrame, pings: DataFrame, links: DataFrame, nodes: DataFrame, window_s: int = 1700) -> DataFrame:
+    """Per alert: vehicles that passed the board within ``window_s`` seconds, and those that still entered the slow street.
+
+    Alerts on boards whose id is no node's are left out. A vehicle passes when it
+    reports a link that ends at the board's node, and enters when it later, by
+    tick, reports the alert's link. Pings meet alerts in time buckets as long as
+    the window; alerts of the same node, link and time are looked up once, and
+    per vehicle only its first arrival and its last entry are kept.
+    """
+    keys = ["kafka_partition", "kafka_offset", "board_uuid", "board_id", "link_id"]
+    sites = nodes.select(F.col("node_id").cast("string").alias("board_id"), F.col("node_id").alias("node"))
+    placed = alerts.join(sites, "board_id").select(*keys, "node", "ts")
+    bucket = lambda time: F.floor(F.unix_seconds(time) / window_s)
+
+    def seen(place: str, reports: DataFrame, tick) -> DataFrame:
+        windows = placed.select(place, "ts").distinct().withColumn("bucket", F.explode(F.array(bucket("ts"), bucket("ts") + 1)))
+        near = windows.join(reports.withColumn("bucket", bucket("received_at")), [place, "bucket"])
+        inside = (F.col("received_at") >= F.col("ts")) & (F.col("received_at") < F.col("ts") + F.make_dt_interval(secs=F.lit(window_s)))
+        return near.where(inside).groupBy(place, "ts", "vehicle_id").agg(tick)
+
+    ends = links.select("link_id", F.col("to_node").alias("node"))
+    passed = seen("node", pings.join(ends, "link_id").drop("link_id"), F.min("tick").alias("passed"))
+    entered = seen("link_id", pings, F.max("tick").alias("entered"))
+    warned = placed.select("node", "link_id", "ts").distinct().join(passed, ["node", "ts"]).join(entered, ["link_id", "ts", "vehicle_id"], "left")
+    counts = warned.groupBy("node", "link_id", "ts").agg(
+        F.count("*").alias("n_warned"), F.count_if(F.col("entered") > F.col("passed")).alias("n_entered"))
+    zero = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    return placed.join(counts, ["node", "link_id", "ts"], "left").select(*keys, zero("n_warned"), zero("n_entered"))

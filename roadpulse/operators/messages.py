@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadpulse import schemas
 from roadpulse.functions.ids import uuid_from
-from roadpulse.functions.parse import decode_json, double_text, integer_text, utc_timestamp_text
+from roadpulse.functions.parse import double_text, integer_text, utc_timestamp_text, with_json
 
 # Routing keys of simulated location pings: one dot-free word (the vehicle id)
 # followed by the capability and source. Case-sensitive, anchored at both ends.
@@ -41,8 +41,7 @@ def pings_from_records(records: DataFrame) -> DataFrame:
 
 def decode_pings(messages: DataFrame) -> DataFrame:
     """Add vehicle_id, tick, link_id (the link just travelled) and valid from the JSON body."""
-    j = decode_json(F.col("body"), schemas.PING_JSON)
-    out = messages.withColumn("_j", j).select(
+    out = with_json(messages, "body", schemas.PING_JSON, "_j").select(
         "*",
         F.col("_j.uuid").alias("vehicle_id"),
         integer_text(F.col("_j.tick")).alias("tick"),
@@ -58,7 +57,11 @@ def valid_pings(messages: DataFrame) -> DataFrame:
 
 def ping_rejects(messages: DataFrame) -> DataFrame:
     """Channel messages that cannot be used, with the reason, for quarantine."""
-    d = decode_pings(select_channel(messages))
+    return decoded_rejects(decode_pings(select_channel(messages)))
+
+
+def decoded_rejects(d: DataFrame) -> DataFrame:
+    """The unusable ones among decoded pings, with the reason."""
     return d.filter(~F.col("valid")).withColumn(
         "reason",
         F.when(F.col("vehicle_id").isNull() & F.col("tick").isNull() & F.col("link_id").isNull(),
@@ -76,8 +79,7 @@ def stamp_measurements(pings: DataFrame) -> DataFrame:
 
 def decode_speeds(records: DataFrame) -> DataFrame:
     """Speed readings from the speed topic: link_id, speed, ts, measure_id, valid."""
-    j = decode_json(F.col("record_value"), schemas.SPEED_JSON)
-    out = (records.filter(F.col("topic") == SPEED_TOPIC).withColumn("_j", j)
+    out = (with_json(records.filter(F.col("topic") == SPEED_TOPIC), "record_value", schemas.SPEED_JSON, "_j")
            .select("*",
                    integer_text(F.col("_j.edge_id")).alias("link_id"),
                    double_text(F.col("_j.avg_speed")).alias("speed"),
@@ -92,8 +94,7 @@ def decode_speeds(records: DataFrame) -> DataFrame:
 
 def decode_anomalies(records: DataFrame) -> DataFrame:
     """Anomaly messages: link_id, ts, timestamp (text as sent), measure_id, valid."""
-    j = decode_json(F.col("record_value"), schemas.ANOMALY_JSON)
-    out = (records.filter(F.col("topic") == ANOMALY_TOPIC).withColumn("_j", j)
+    out = (with_json(records.filter(F.col("topic") == ANOMALY_TOPIC), "record_value", schemas.ANOMALY_JSON, "_j")
            .select("*",
                    integer_text(F.col("_j.edgeId")).alias("link_id"),
                    utc_timestamp_text(F.col("_j.timestamp")).alias("ts"),
@@ -118,12 +119,16 @@ def iso_text(ts_col: str, session_zone: str = "UTC") -> F.Column:
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
 
-def encode_speed_messages(readings: DataFrame) -> DataFrame:
-    """Add ``value``: the speed payload {edge_id, avg_speed, timestamp, measure_id}, nulls kept."""
+def encode_speed_messages(readings: DataFrame, name: str = "value") -> DataFrame:
+    """Add ``name``: the speed payload {edge_id, avg_speed, timestamp, measure_id}, nulls kept.
+
+    The text ``timestamp`` is sent unchanged where there is one, else the time ``ts``.
+    """
     zone = readings.sparkSession.conf.get("spark.sql.session.timeZone")
+    sent = F.col("timestamp") if "timestamp" in readings.columns else iso_text("ts", zone)
     payload = F.struct(F.col("link_id").alias("edge_id"), F.col("speed").alias("avg_speed"),
-                       iso_text("ts", zone).alias("timestamp"), F.col("measure_id").alias("measure_id"))
-    return readings.withColumn("value", F.to_json(payload, {"ignoreNullFields": "false"}))
+                       sent.alias("timestamp"), F.col("measure_id").alias("measure_id"))
+    return readings.withColumn(name, F.to_json(payload, {"ignoreNullFields": "false"}))
 
 
 def encode_anomaly_messages(flagged: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators import alerts as al
 from roadpulse.operators.messages import valid_anomalies
-from roadpulse.plans.common import LOCATED_ANOMALIES_CTE, VALID_PINGS_CTE, haversine_sql, ping_points, table
+from roadpulse.plans.common import LOCATED_ANOMALIES_CTE, VALID_PINGS_CTE, haversine_sql, materialize, ping_points, table
 
 RADIUS_M = 1000.0
 
@@ -52,6 +52,12 @@ def board_alert_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct("link_id").alias("n_links"))
 
 
+def drivers_warned_per_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per alert: drivers who passed the board in time, and those who still drove into the slow street."""
+    return al.drivers_warned(materialize(anomaly_alerts(spark, tables_dir)), materialize(ping_points(spark, tables_dir)),
+                             table(spark, tables_dir, "road_links"), table(spark, tables_dir, "road_nodes"))
+
+
 def anomaly_alert_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of distinct anomalies reaching at least one board, per link type and overall."""
     return al.alert_coverage(located_anomalies(spark, tables_dir), boards(spark, tables_dir),
@@ -117,6 +123,21 @@ SELECT board_uuid, board_id, date_trunc('hour', ts) AS hour_start, 2 * count(*)
        count(DISTINCT measure_id) AS n_measures, count(DISTINCT link_id) AS n_links
 FROM located a CROSS JOIN boards b WHERE {_DIST} <= 1000 GROUP BY ALL"""
 
+DRIVERS_WARNED_PER_ALERT_SQL = "WITH" + LOCATED_ANOMALIES_CTE + "," + VALID_PINGS_CTE + f""",
+alerts AS (SELECT a.*, b.*, n.node_id AS node
+           FROM located a CROSS JOIN boards b JOIN road_nodes n ON CAST(n.node_id AS VARCHAR) = b.board_id WHERE {_DIST} <= 1000),
+arrivals AS (SELECT p.*, l.to_node FROM pings p JOIN road_links l USING (link_id)),
+warned AS (SELECT a.kafka_partition, a.kafka_offset, a.board_uuid, a.link_id, a.ts, p.vehicle_id, min(p.tick) AS passed
+           FROM alerts a JOIN arrivals p ON p.to_node = a.node AND p.received_at >= a.ts AND p.received_at < a.ts + INTERVAL 1700 SECOND
+           GROUP BY ALL),
+entered AS (SELECT DISTINCT w.kafka_partition, w.kafka_offset, w.board_uuid, w.vehicle_id
+            FROM warned w JOIN pings p ON p.vehicle_id = w.vehicle_id AND p.link_id = w.link_id AND p.tick > w.passed
+             AND p.received_at >= w.ts AND p.received_at < w.ts + INTERVAL 1700 SECOND)
+SELECT kafka_partition, kafka_offset, board_uuid, a.board_id, a.link_id, count(w.vehicle_id) AS n_warned, count(e.vehicle_id) AS n_entered
+FROM alerts a LEFT JOIN warned w USING (kafka_partition, kafka_offset, board_uuid)
+LEFT JOIN entered e USING (kafka_partition, kafka_offset, board_uuid, vehicle_id)
+GROUP BY kafka_partition, kafka_offset, board_uuid, a.board_id, a.link_id"""
+
 ANOMALY_ALERT_COVERAGE_SQL = "WITH" + LOCATED_ANOMALIES_CTE + f""",
 covered AS (SELECT DISTINCT a.measure_id FROM located a CROSS JOIN boards b WHERE {_DIST} <= 1000),
 m AS (SELECT DISTINCT l.measure_id, l.type, c.measure_id IS NOT NULL AS is_covered

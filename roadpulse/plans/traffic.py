@@ -44,9 +44,10 @@ def decode_anomaly_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_anomaly_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Speed readings serialised back to the speed payload, null fields kept."""
+    """Speed readings as anomaly messages (``value``) and as speed messages (``speed_value``), null fields kept."""
     d = msg.decode_speeds(table(spark, tables_dir, "topic_records")).filter("_parsed")
-    return msg.encode_speed_messages(d).select("kafka_partition", "kafka_offset", "value")
+    return msg.encode_anomaly_messages(msg.encode_speed_messages(d, "speed_value")).select(
+        "kafka_partition", "kafka_offset", "value", "speed_value")
 
 
 def dedupe_speed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

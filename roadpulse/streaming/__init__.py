@@ -1,11 +1,10 @@
 """Structured Streaming jobs built from the batch operators.
 
 Stateless steps (decoding, joins to static dimensions, board matching) reuse
-the batch operators. The one stateful step -- remembering each vehicle's last
-tick -- keeps a versioned state table per micro-batch (``speeds.TickState``):
-pairing runs JVM-side with the skew-safe chunked window, so a vehicle sending
-a large share of the pings never lands in a single task. ``speeds.vehicle_steps``
-offers the same semantics through ``applyInPandasWithState`` and the state store.
-Outputs are written per micro-batch under the batch id, replacing any partial
-write, so a restarted query neither loses nor repeats a batch.
+the batch operators. State -- each vehicle's last tick, the anomalies of each
+link -- lives in tables of hash buckets (``state.KeyedState``): a micro-batch
+rewrites only the buckets that it touches, and a vehicle or link with a large
+share of the messages never lands in a single task. Outputs are written per
+micro-batch under the batch id, replacing any partial write, so a restarted
+query neither loses nor repeats a batch.
 """

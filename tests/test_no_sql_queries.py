@@ -72,19 +72,30 @@ def test_ids_are_unique_and_stable(spark, mid_dir):
         assert all(len(u) == 36 and u.count("-") == 4 for u in first)
 
 
-def test_encoded_speed_messages_parse_back(spark, mid_dir):
+def test_encoded_messages_parse_back(spark, mid_dir):
     decoded = {(r.kafka_partition, r.kafka_offset): r for r in traffic.decode_speed_messages(spark, mid_dir).collect()}
     encoded = traffic.encode_anomaly_messages(spark, mid_dir).collect()
     assert encoded
     for r in encoded:
-        payload = json.loads(r.value)
+        anomaly, speed = json.loads(r.value), json.loads(r.speed_value)
         d = decoded[(r.kafka_partition, r.kafka_offset)]
-        assert set(payload) == {"edge_id", "avg_speed", "timestamp", "measure_id"}
-        assert payload["edge_id"] == d.link_id and payload["avg_speed"] == d.speed
-        assert payload["measure_id"] == d.measure_id
-        assert (payload["timestamp"] is None) == (d.ts is None)
-        if d.ts is not None:
-            assert payload["timestamp"] == d.ts.strftime("%Y-%m-%dT%H:%M:%S.%f")
+        assert set(anomaly) == {"edgeId", "timestamp", "measure_id"}
+        assert set(speed) == {"edge_id", "avg_speed", "timestamp", "measure_id"}
+        assert speed["edge_id"] == d.link_id and speed["avg_speed"] == d.speed
+        assert anomaly["edgeId"] == (None if d.link_id is None else str(d.link_id))
+        assert anomaly["measure_id"] == speed["measure_id"] == d.measure_id
+        assert anomaly["timestamp"] == speed["timestamp"]
+
+
+def test_encoded_messages_keep_nulls_and_texts(spark):
+    """Made-up readings: a text that is no time, fields that are missing, a link id as text."""
+    from roadpulse.operators import messages as msg
+    bodies = ['{"edge_id": "31", "avg_speed": 2.5, "timestamp": "soon", "measure_id": "m"}', "{}"]
+    records = spark.createDataFrame([("data_stream", b) for b in bodies], "topic string, record_value string")
+    out = msg.encode_anomaly_messages(msg.encode_speed_messages(msg.decode_speeds(records), "speed_value")).collect()
+    assert {(r.value, r.speed_value) for r in out} == {
+        ('{"edgeId":"31","timestamp":"soon","measure_id":"m"}', '{"edge_id":31,"avg_speed":2.5,"timestamp":"soon","measure_id":"m"}'),
+        ('{"edgeId":null,"timestamp":null,"measure_id":null}', '{"edge_id":null,"avg_speed":null,"timestamp":null,"measure_id":null}')}
 
 
 def test_extract_area_nodes_cover_selected_ways(spark, mid_dir):

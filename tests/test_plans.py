@@ -45,3 +45,12 @@ def test_sequence_helpers_equal_plain_windows(spark):
     expect = df.withColumn("s", F.coalesce(F.sum("v").over(Window.orderBy("o").rowsBetween(
         Window.unboundedPreceding, -1)), F.lit(0)))
     assert sorted(map(tuple, sums.select("o", "s").collect())) == sorted(map(tuple, expect.select("o", "s").collect()))
+
+
+def test_messages_are_parsed_once(spark, small_dir):
+    from roadpulse.operators import messages as msg
+    from roadpulse.sources.tables import read_table
+    pings, records = read_table(spark, small_dir, "ping_messages"), read_table(spark, small_dir, "topic_records")
+    for df in (msg.valid_pings(pings), msg.ping_rejects(pings), msg.decode_speeds(records).filter("valid"), msg.valid_anomalies(records)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") == 1
