@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from roadpulse.llm import texthash
+from roadpulse.plans.common import materialize
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LETTER, DIGIT, SPACE, OTHER, LEAD, STRANGE = range(6)
@@ -134,7 +135,15 @@ def _unpack(body: bytes, count: int) -> np.ndarray:
 
 
 def _texts_of_blocks(batches):
-    for block, ids, sizes, numbers, _ in _blocks(batches):
+    return _texts_of(_blocks(batches))
+
+
+def _words_of_blocks(batches):
+    return _words_of(_blocks(batches))
+
+
+def _texts_of(blocks):
+    for block, ids, sizes, numbers, _ in blocks:
         yield pa.RecordBatch.from_arrays(
             [pa.array([block]), pa.array([ids.to_pylist()], pa.list_(pa.int64())),
              pa.array([[s.astype(np.int32) for s in sizes]], pa.list_(pa.list_(pa.int32()))),
@@ -142,13 +151,23 @@ def _texts_of_blocks(batches):
             names=["block", "doc_ids", "sizes", "numbers"])
 
 
-def _words_of_blocks(batches):
-    for block, _, _, _, words in _blocks(batches):
+def _words_of(blocks):
+    for block, _, _, _, words in blocks:
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.full(len(words), block)), pa.array(np.arange(len(words), dtype=np.int32)), words],
             names=["block", "number", "word"])
 
 
+def _parts_of_blocks(batches):
+    """The rows of ``_texts_of_blocks`` and those of ``_words_of_blocks`` from one pass, as one table."""
+    both = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.list_(pa.int32()))),
+                      ("numbers", pa.list_(pa.binary())), ("number", pa.int32()), ("word", pa.binary())])
+    for found in _blocks(batches):
+        for part in (next(_texts_of([found])), next(_words_of([found]))):
+            yield pa.RecordBatch.from_arrays(
+                [part.column(f.name) if f.name in part.schema.names else pa.nulls(part.num_rows, f.type) for f in both], schema=both)
+
+
 def _encoder(ranks, width):
     def run(batches):
         import tiktoken
@@ -167,8 +186,10 @@ def _encoder(ranks, width):
     return run
 
 
-def _assembler(width):
-    return lambda texts, words: _assemble(texts, words, width)
+def _assembler(width, finish):
+    if finish is None:
+        return lambda texts, words: _assemble(texts, words, width)
+    return lambda texts, words: finish(_assemble(texts, words, width))
 
 
 def _assemble(texts: pa.Table, words: pa.Table, width: str) -> pa.Table:
@@ -188,20 +209,29 @@ def _assemble(texts: pa.Table, words: pa.Table, width: str) -> pa.Table:
     return pa.Table.from_arrays([pa.chunked_array(doc_ids, pa.int64()), pa.chunked_array(lists, pa.list_(pa.int32()))], schema=schema)
 
 
-def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def encode_documents(documents: DataFrame, ranks: dict[bytes, int], finish=None, schema: str = "doc_id long, ids array<int>",
+                     store: bool = False) -> DataFrame:
     """doc_id and token ``ids`` of every row, as the tiktoken library would encode the text, without special tokens.
 
     A null text has no tokens. Repeated rows are encoded each. The rows are read
     twice and must come in the same order both times, as they do from stored
-    tables; other inputs should be written or checkpointed first.
+    tables; other inputs should be written or checkpointed first. With ``store``
+    they are read once, and the cut texts are written to the shared folder, which
+    takes more disk and less time. ``finish`` can turn the Arrow table of a block's
+    documents into another one of the given ``schema`` within the same task.
     """
     sent = documents.sparkSession.sparkContext.broadcast(ranks)
     width = "<u2" if max(ranks.values(), default=0) < 1 << 16 else "<u4"
     rows = documents.select(F.col("doc_id").cast("long"), "text")
-    words = (rows.mapInArrow(_words_of_blocks, "block long, number int, word binary")
-             .repartition("word").sortWithinPartitions("word").mapInArrow(_encoder(sent, width), "block long, number int, ids binary"))
-    texts = rows.mapInArrow(_texts_of_blocks, "block long, doc_ids array<long>, sizes array<array<int>>, numbers array<binary>")
-    return texts.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(_assembler(width), "doc_id long, ids array<int>")
+    text_schema, word_schema = "block long, doc_ids array<long>, sizes array<array<int>>, numbers array<binary>", "block long, number int, word binary"
+    if store:
+        parts = materialize(rows.mapInArrow(_parts_of_blocks, text_schema + ", number int, word binary"))
+        texts = parts.where("numbers is not null").select("block", "doc_ids", "sizes", "numbers")
+        words = parts.where("word is not null").selectExpr("block as block", "number", "word")
+    else:
+        texts, words = rows.mapInArrow(_texts_of_blocks, text_schema), rows.mapInArrow(_words_of_blocks, word_schema)
+    words = words.repartition("word").sortWithinPartitions("word").mapInArrow(_encoder(sent, width), "block long, number int, ids binary")
+    return texts.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(_assembler(width, finish), schema)
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

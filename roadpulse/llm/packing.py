@@ -12,8 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from roadpulse.llm.byte_bpe import encode_documents
+
 ROW_TOKENS = 2048
-BLOCK_ROWS = 2000
+BLOCK_TOKENS = 4 << 20
 
 
 class RoomTree:
@@ -64,6 +66,44 @@ def best_fit(sizes: np.ndarray, row_tokens: int) -> list[list[int]]:
     return rows
 
 
+COLUMNS = pa.schema([("tokens", pa.binary()), ("positions", pa.binary()), ("lengths", pa.list_(pa.int32())),
+                     ("doc_ids", pa.list_(pa.int64())), ("offsets", pa.list_(pa.int64()))])
+SCHEMA = "tokens binary, positions binary, lengths array<int>, doc_ids array<long>, offsets array<long>"
+
+
+def _blocks(sizes: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """Runs of documents with about ``most`` tokens; a longer document is a run of its own."""
+    ends, first, runs = np.cumsum(sizes), 0, []
+    while first < len(sizes):
+        before = ends[first] - sizes[first]
+        last = max(first + 1, int(np.searchsorted(ends, before + most, side="right")))
+        runs.append((first, last))
+        first = last
+    return runs
+
+
+def _pack(ids: pa.Array, lists: pa.Array, row_tokens: int, padding: int):
+    """Packed rows of some documents, block by block."""
+    all_sizes = np.asarray(pa.compute.list_value_length(lists).fill_null(0), dtype=np.int64)
+    for first, last in _blocks(all_sizes, BLOCK_TOKENS):
+        sizes, body = all_sizes[first:last], lists.slice(first, last - first).flatten().to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        pieces = -(-sizes // row_tokens)
+        doc = np.repeat(np.arange(len(sizes)), pieces)
+        offset = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * row_tokens
+        length = np.minimum(sizes[doc] - offset, row_tokens)
+        names, out = ids.slice(first, last - first).to_pylist(), []
+        for row in best_fit(length, row_tokens):
+            tokens, positions = np.full(row_tokens, padding, dtype="<i4"), np.zeros(row_tokens, dtype="<i4")
+            ends = np.concatenate(([0], np.cumsum(length[row])))
+            for piece, a, b in zip(row, ends, ends[1:]):
+                at = starts[doc[piece]] + offset[piece]
+                tokens[a:b], positions[a:b] = body[at:at + b - a], np.arange(b - a)
+            out.append((tokens.tobytes(), positions.tobytes(), ends.tolist(), [names[doc[p]] for p in row], offset[row].tolist()))
+        if out:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), COLUMNS)], schema=COLUMNS)
+
+
 def pack_tokens(encoded: DataFrame, row_tokens: int = ROW_TOKENS, padding: int = 0) -> DataFrame:
     """Packed rows of the documents in ``encoded`` (doc_id, ids).
 
@@ -72,31 +112,21 @@ def pack_tokens(encoded: DataFrame, row_tokens: int = ROW_TOKENS, padding: int =
     counting from 0 in every segment), ``lengths`` (cumulative segment lengths,
     from 0), and for each segment ``doc_ids`` and ``offsets`` (where it begins
     in its document), so that documents can be put together again. Documents
-    without tokens take no room; repeated rows are packed each; other columns
-    are ignored. Documents are packed in blocks, without a shuffle.
+    without tokens take no room; repeated rows are packed each, documents without
+    id keep a null; other columns are ignored. Documents are packed in blocks of
+    about four million tokens, without a shuffle.
     """
     def run(batches):
         for batch in batches:
-            for first in range(0, batch.num_rows, BLOCK_ROWS):
-                ids, lists = (c.slice(first, BLOCK_ROWS) for c in batch.columns)
-                sizes = np.asarray(pa.compute.list_value_length(lists).fill_null(0), dtype=np.int64)
-                body, starts = lists.flatten().to_numpy(), np.cumsum(sizes) - sizes
-                pieces = -(-sizes // row_tokens)
-                doc = np.repeat(np.arange(len(sizes)), pieces)
-                offset = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * row_tokens
-                length = np.minimum(sizes[doc] - offset, row_tokens)
-                names, out = ids.to_pylist(), []
-                for row in best_fit(length, row_tokens):
-                    tokens, positions = np.full(row_tokens, padding, dtype="<i4"), np.zeros(row_tokens, dtype="<i4")
-                    ends = np.concatenate(([0], np.cumsum(length[row])))
-                    for piece, a, b in zip(row, ends, ends[1:]):
-                        at = starts[doc[piece]] + offset[piece]
-                        tokens[a:b], positions[a:b] = body[at:at + b - a], np.arange(b - a)
-                    out.append((tokens.tobytes(), positions.tobytes(), ends.tolist(), [names[doc[p]] for p in row], offset[row].tolist()))
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=columns)
-
-    columns = ["tokens", "positions", "lengths", "doc_ids", "offsets"]
-    kinds = [pa.binary(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64())]
-    return encoded.selectExpr("cast(doc_id as long) doc_id", "cast(ids as array<int>) ids").mapInArrow(
-        run, "tokens binary, positions binary, lengths array<int>, doc_ids array<long>, offsets array<long>")
+            yield from _pack(*batch.columns, row_tokens, padding)
+
+    return encoded.selectExpr("cast(doc_id as long) doc_id", "cast(ids as array<int>) ids").mapInArrow(run, SCHEMA)
+
+
+def pack_documents(documents: DataFrame, ranks: dict[bytes, int], row_tokens: int = ROW_TOKENS, padding: int = 0) -> DataFrame:
+    """Encodes whole ``documents`` (doc_id, text) and packs their ids as ``pack_tokens`` does, in the same tasks."""
+    def finish(table: pa.Table) -> pa.Table:
+        parts = [b for chunk in table.to_batches() for b in _pack(*chunk.columns, row_tokens, padding)]
+        return pa.Table.from_batches(parts, schema=COLUMNS)
+
+    return encode_documents(documents, ranks, finish, SCHEMA, store=True)

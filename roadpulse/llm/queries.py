@@ -15,7 +15,7 @@ from roadpulse.llm.chat import CHAT, format_conversations, read_conversation
 from roadpulse.llm.leaks import find_leaks
 from roadpulse.llm.main_text import extract_main_text, train_extractor
 from roadpulse.llm.near_duplicates import near_duplicates
-from roadpulse.llm.packing import pack_tokens
+from roadpulse.llm.packing import pack_documents
 from roadpulse.llm.quality import judge_quality, train_quality_model
 from roadpulse.llm.repeats import remove_repeats
 from roadpulse.llm.search import build_index, rank_documents
@@ -99,7 +99,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_tokens(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
     """The token ids of all documents, packed into rows of equal length."""
-    return pack_tokens(encode_documents(_table(spark, tables_dir, "documents"), read_ranks(ranks_path)))
+    return pack_documents(_table(spark, tables_dir, "documents"), read_ranks(ranks_path))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
