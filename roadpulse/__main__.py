@@ -1,30 +1,28 @@
-"""Command line: ``python -m roadpulse JOB TABLES_DIR OUT`` runs one export job,
-``python -m roadpulse query NAME TABLES_DIR OUT`` writes one named query as Parquet,
-and ``python -m roadpulse stream JOB TABLES_DIR`` runs a streaming job over the
-data available now.
+"""Command line: ``python -m roadpulse JOB TABLES_DIR OUT`` runs one export job, and
+``python -m roadpulse query MODULE.NAME TABLES_DIR [OUT]`` runs a query or streaming
+job of ``roadpulse.plans``, such as ``traffic.high_traffic_links``, and writes its rows
+as Parquet if ``OUT`` is given.
 """
 
 from __future__ import annotations
 
 import sys
+from importlib import import_module
 
 from roadpulse.plans import exports
 from roadpulse.session import build_session
 
 
 def main(argv: list[str]) -> int:
-    if len(argv) < 3 or (argv[0] not in exports.JOBS and argv[0] not in ("query", "stream")):
+    if len(argv) < 3 or argv[0] not in exports.JOBS and argv[0] != "query":
         print(__doc__)
         print("jobs:", ", ".join(sorted(exports.JOBS)))
         return 2
     spark = build_session()
     if argv[0] == "query":
-        from roadpulse.plans import catalog
-        name, tables_dir, out = argv[1], argv[2], argv[3]
-        catalog.QUERIES[name](spark, tables_dir).write.mode("overwrite").parquet(out)
-    elif argv[0] == "stream":
-        from roadpulse.plans import catalog
-        catalog.QUERIES[argv[1]](spark, argv[2]).count()
+        module, _, name = argv[1].partition(".")
+        rows = getattr(import_module(f"roadpulse.plans.{module}"), name)(spark, argv[2])
+        rows.write.mode("overwrite").parquet(argv[3]) if len(argv) > 3 else rows.show(truncate=False)
     else:
         exports.JOBS[argv[0]](spark, argv[1], argv[2])
     return 0

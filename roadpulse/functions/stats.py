@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadpulse.session import cut_lineage
+
 # Scale that makes the median absolute deviation a consistent estimator of the
 # standard deviation under a normal distribution.
 MAD_SCALE = 1.4826
@@ -59,28 +61,45 @@ def approx_median_and_mad(df: DataFrame, keys: Sequence[str], value: str, accura
     return spread.withColumn("mad", F.lit(scale) * F.col("_mad_raw")).drop("_mad_raw")
 
 
+def exact_quantiles(values: DataFrame, key: str, value: str, probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles (linear interpolation at rank p(n-1)) per ``key``: key, p, value.
+
+    Rows are counted per distinct value, and the counts are dealt to tasks by
+    ranges of (key, value). Sums per range tell which range holds a rank, so no
+    task sees more of a column than one range, whatever type or spread it has.
+    """
+    counts = values.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_w"))
+    dealt = cut_lineage(counts.repartitionByRange(key, value).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = dealt.groupBy(key, "_range").agg(F.sum("_w").alias("_sum")).select(
+        key, "_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_earlier"), F.sum("_sum").over(Window.partitionBy(key)).alias("_n"))
+    inside = Window.partitionBy("_range", key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    placed = dealt.withColumn("_inside", F.sum("_w").over(inside)).join(sums, [key, "_range"]).withColumn("_end", F.col("_earlier") + F.col("_inside"))
+    wanted = F.array(*(F.struct(F.lit(float(p)).alias("p"), (F.lit(float(p)) * (F.col("_n") - 1)).alias("h")) for p in probs))
+    holds = lambda rank: (F.col("_end") - F.col("_w") <= rank) & (rank < F.col("_end"))
+    near = placed.select(key, value, "_w", "_end", F.explode(F.filter(wanted, lambda t: holds(F.floor(t["h"])) | holds(F.ceil(t["h"])))).alias("t"))
+    low, high = F.floor("t.h"), F.ceil("t.h")
+    found = near.groupBy(key, "t.p", "t.h").agg(F.max(F.when(holds(low), F.col(value))).alias("_low"), F.max(F.when(holds(high), F.col(value))).alias("_high"))
+    return found.select(key, "p", (F.col("_low") + (F.col("h") - F.floor("h")) * (F.col("_high") - F.col("_low"))).alias("value"))
+
+
 def describe(df: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> DataFrame:
     """One row per column: count, mean, sample std, min, exact quartiles, max for numeric
     columns; count, distinct count, most frequent value (ties to the smallest) and its
     frequency for text columns. Nulls are ignored."""
     parts = []
     if numeric:
-        aggs = []
-        for c in numeric:
-            v = F.col(c).cast("double")
-            aggs += [F.count(v).alias(f"{c}__n"), F.avg(v).alias(f"{c}__mean"),
-                     F.stddev_samp(v).alias(f"{c}__std"), F.min(v).alias(f"{c}__min"),
-                     F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q"),
-                     F.max(v).alias(f"{c}__max")]
-        wide = df.agg(*aggs)
-        rows = F.array(*[F.struct(
-            F.lit(c).alias("column"), F.col(f"{c}__n").alias("n"), F.col(f"{c}__mean").alias("mean"),
-            F.col(f"{c}__std").alias("std"), F.col(f"{c}__min").alias("min"),
-            F.col(f"{c}__q")[0].alias("q25"), F.col(f"{c}__q")[1].alias("q50"),
-            F.col(f"{c}__q")[2].alias("q75"), F.col(f"{c}__max").alias("max"),
-            F.lit(None).cast("bigint").alias("n_unique"), F.lit(None).cast("string").alias("top"),
-            F.lit(None).cast("bigint").alias("freq")) for c in numeric])
-        parts.append(wide.select(F.inline(rows)))
+        long = df.select(F.inline(F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in numeric))))
+        stats = long.groupBy("column").agg(F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
+                                           F.min("v").alias("min"), F.max("v").alias("max"))
+        names = {0.25: "q25", 0.5: "q50", 0.75: "q75"}
+        quartiles = exact_quantiles(long, "column", "v", list(names)).groupBy("column").agg(
+            *(F.max(F.when(F.col("p") == p, F.col("value"))).alias(n) for p, n in names.items()))
+        # A table without rows still has a row for each column.
+        every = df.sparkSession.createDataFrame([(c,) for c in numeric], "column string")
+        parts.append(every.join(stats, "column", "left").join(quartiles, "column", "left").select(
+            "column", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mean", "std", "min", "q25", "q50", "q75", "max",
+            F.lit(None).cast("bigint").alias("n_unique"), F.lit(None).cast("string").alias("top"), F.lit(None).cast("bigint").alias("freq")))
     for c in text:
         counts = df.filter(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("cnt"))
         best = F.min(F.struct((-F.col("cnt")).alias("neg"), F.col(c).alias("val")))

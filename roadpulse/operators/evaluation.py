@@ -9,13 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.shipping import ship_module
+from roadpulse.session import cut_lineage
 
 ship_module(__name__)
 
+BLOCK_VALUES = 10_000       # distinct values that share a seed and a task
+VALUES_AT_ONCE = 1_000
+
 ARRIVAL_COLUMNS = ["hour", "minute", "last_tick", "type", "trip_id", "last_link", "duration", "distance"]
 # Round files: <scenario>/rounds/round_<n>.csv; concatenated copies beside them are skipped.
 ROUND_FILE = r"(?:^|/)([^/]+)/rounds/round_([0-9]+)\.csv$"
@@ -116,27 +123,29 @@ def scenario_deltas(arrivals: DataFrame, before: str = CLOSURES_SCENARIO, after:
 
 
 def _replicate_sums(n_boot: int, seed: int):
-    """Poisson-bootstrap partial sums of a partition of pooled values.
+    """Poisson-bootstrap partial sums of a block of pooled values.
 
     Returns, per scenario, measure and replicate, the weighted sum and the
-    weight total over the partition; their sums over all partitions give each
-    replicate's mean. A value's weights depend on the value alone, not on the
-    partition it is in.
+    weight total over the block; their sums over all blocks give each
+    replicate's mean. Weights are drawn for many values at once, in an order
+    that the values alone decide.
     """
-    def run(frames):
-        import numpy as np
-        import pandas as pd
-
-        sums = {}
-        for frame in frames:
-            for scenario, measure, value, k, key in frame.itertuples(index=False):
-                draws = np.random.Generator(np.random.Philox(key=[key & (1 << 64) - 1, seed])).poisson(k, n_boot)
-                total = sums.setdefault((scenario, measure), np.zeros((2, n_boot)))
-                total[0] += value * draws
-                total[1] += draws
-        for (scenario, measure), (weighted, total) in sums.items():
-            yield pd.DataFrame({"scenario": scenario, "measure": measure, "rep": np.arange(n_boot, dtype="int32"),
-                                "wsum": weighted, "wtotal": total})
+    def run(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+        block = block.sort_by([(name, "ascending") for name in ("scenario", "measure", "value")])
+        value, count = block.column("value").to_numpy(), block.column("k").to_numpy()
+        names = pc.binary_join_element_wise(block.column("scenario").fill_null(""), block.column("measure"), "\0").combine_chunks().dictionary_encode()
+        group = names.indices.to_numpy()
+        draw, sums = np.random.Generator(np.random.Philox(key=[key[0].as_py(), seed])), np.zeros((2, len(names.dictionary), n_boot))
+        for first in range(0, len(value), VALUES_AT_ONCE):
+            part = slice(first, first + VALUES_AT_ONCE)
+            weights = draw.poisson(count[part, None], (len(value[part]), n_boot)).astype(np.float64)
+            starts = np.flatnonzero(np.append(True, np.diff(group[part]) != 0))
+            sums[0, group[part][starts]] += np.add.reduceat(weights * value[part, None], starts)
+            sums[1, group[part][starts]] += np.add.reduceat(weights, starts)
+        rows = np.unique(group, return_index=True)[1].repeat(n_boot)
+        return pa.table({"scenario": block.column("scenario").take(pa.array(rows)), "measure": block.column("measure").take(pa.array(rows)),
+                         "rep": pa.array(np.tile(np.arange(n_boot, dtype=np.int32), len(names.dictionary))),
+                         "wsum": sums[0].ravel(), "wtotal": sums[1].ravel()})
 
     return run
 
@@ -148,9 +157,9 @@ def bootstrap_intervals(arrivals: DataFrame, measures: Sequence[str] = ("duratio
     Poisson bootstrap: every row gets an independent Poisson(1) weight per
     replicate. Rows with equal values are pooled first -- the sum of k
     Poisson(1) weights is Poisson(k) -- so the work grows with distinct values,
-    not rows. Each task draws the weights of its values one value at a time, from
-    a seed derived from the value, and keeps only the sums per replicate, which
-    Spark adds up. Reruns draw the same weights, however the values are spread.
+    not rows. Values are dealt to blocks by their hash; each block draws its
+    weights from its own seed and keeps only the sums per replicate, which Spark
+    adds up. Reruns draw the same weights, whatever the number of tasks.
     """
     vals = None
     for m in measures:
@@ -158,13 +167,11 @@ def bootstrap_intervals(arrivals: DataFrame, measures: Sequence[str] = ("duratio
         vals = v if vals is None else vals.unionByName(v)
     vals = vals.filter(F.col("value").isNotNull())
     stats = vals.groupBy("scenario", "measure").agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"))
-    counts = (vals.groupBy("scenario", "measure", "value").agg(F.count(F.lit(1)).cast("double").alias("k"))
-              .withColumn("key", F.xxhash64("scenario", "measure", "value")))
-    # A fixed partition count spreads the values over tasks; adaptive execution
-    # would otherwise merge this small shuffle into one Python task.
-    work = counts.repartition(max(2, counts.sparkSession.sparkContext.defaultParallelism * 2), "key")
-    partial = work.mapInPandas(_replicate_sums(n_boot, seed),
-                               "scenario string, measure string, rep int, wsum double, wtotal double")
+    counts = cut_lineage(vals.groupBy("scenario", "measure", "value").agg(F.count(F.lit(1)).cast("double").alias("k")))
+    blocks = counts.count() // BLOCK_VALUES + 1
+    work = counts.withColumn("block", F.pmod(F.xxhash64("scenario", "measure", "value"), F.lit(blocks)))
+    partial = work.groupBy("block").applyInArrow(_replicate_sums(n_boot, seed),
+                                                 "scenario string, measure string, rep int, wsum double, wtotal double")
     # Rounding drops the last digits, which depend on the order of the sums.
     rep_means = (partial.groupBy("scenario", "measure", "rep")
                  .agg(F.round(F.sum("wsum") / F.sum("wtotal"), 6).alias("rep_mean"))

@@ -1,87 +1,117 @@
 """Jobs that write the files other systems consume: the simulator network,
 street events, vehicle trips and trip windows, the threshold model, affected
-link lists, registry appends, and the evaluation tables.
+link lists, registry rows, and the evaluation tables.
 
-Each takes the tables folder and an output path; none writes into the tables
-folder unless it is given as the output.
+Each computes its rows once, writes all outputs below ``out`` and returns the
+rows. Without ``out`` a new folder below the session's checkpoint folder is
+used; nothing is written into the tables folder unless it is given.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators import deliveries as dl
 from roadpulse.operators.alerts import append_resources
 from roadpulse.operators.evaluation import bootstrap_intervals, compare_outcomes
 from roadpulse.plans import alerts, deliveries, demand, evaluation, network, training
+from roadpulse.plans.common import materialize
+from roadpulse.session import scratch_dir
 from roadpulse.sources import files
 
 
-def write_threshold_model(spark: SparkSession, tables_dir: str, out: str) -> None:
-    """Train thresholds, write the model CSV (replacing an earlier one) and set rejects aside."""
-    files.write_model(training.threshold_model(spark, tables_dir), f"{out}/model")
+def train_link_thresholds(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Train thresholds, write the model CSV (replacing an earlier one) and set unusable history entries aside."""
+    out = out or scratch_dir(spark, "train_link_thresholds")
+    model = materialize(training.train_link_thresholds(spark, tables_dir))
+    files.write_model(model, f"{out}/model")
     training.link_speed_rejects(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/rejects")
+    return model
 
 
-def write_road_network(spark: SparkSession, tables_dir: str, out: str) -> None:
-    """The network document, its nodes, and the map ways left without a usable segment."""
+def build_road_network(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The network document, its nodes, and the map ways left without a usable segment; returns the links."""
+    out = out or scratch_dir(spark, "build_road_network")
     links, nodes, unusable = network.road_network(spark, tables_dir)
-    links = links.persist()
+    links, nodes = materialize(links), materialize(nodes)
     files.write_network(nodes, links, f"{out}/network")
     nodes.write.mode("overwrite").parquet(f"{out}/nodes")
     unusable.select("way_id").write.mode("overwrite").parquet(f"{out}/ways_without_segments")
-    links.unpersist()
+    return links
 
 
-def write_street_closures(spark: SparkSession, tables_dir: str, out: str) -> None:
+def extract_area(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The map ways of the area (``ways``) and the nodes that they use (``nodes``); returns the ways."""
+    out = out or scratch_dir(spark, "extract_area")
+    network.extract_area(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/ways")
+    ways = spark.read.parquet(f"{out}/ways")
+    network.area_nodes(spark, tables_dir, ways).write.mode("overwrite").parquet(f"{out}/nodes")
+    return ways
+
+
+def build_street_closures(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Street events as headerless ';' CSV: type;from;to;start_tick;duration;slowdown."""
-    files.write_delimited(network.build_street_closures(spark, tables_dir), out, files.CLOSURE_FILE_COLUMNS)
+    events = materialize(network.build_street_closures(spark, tables_dir))
+    files.write_delimited(events, out or scratch_dir(spark, "build_street_closures"), files.CLOSURE_FILE_COLUMNS)
+    return events
 
 
-def write_trip_demand(spark: SparkSession, tables_dir: str, out: str) -> None:
+def build_trip_demand(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Per-vehicle trips as headerless ';' CSV: name;origin;destination;link_origin;count;start;mode;uuid."""
-    files.write_delimited(demand.build_trip_demand(spark, tables_dir), out, files.VEHICLE_TRIP_FILE_COLUMNS)
+    trips = materialize(demand.build_trip_demand(spark, tables_dir))
+    files.write_delimited(trips, out or scratch_dir(spark, "build_trip_demand"), files.VEHICLE_TRIP_FILE_COLUMNS)
+    return trips
 
 
-def write_trip_windows(spark: SparkSession, tables_dir: str, out: str) -> None:
+def export_trip_windows(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """One simulator trip-matrix XML document per 20-minute start window."""
-    files.write_od_trips(demand.export_trip_windows(spark, tables_dir), out, partition_by="window_begin")
+    trips = materialize(demand.export_trip_windows(spark, tables_dir))
+    files.write_od_trips(trips, out or scratch_dir(spark, "export_trip_windows"), partition_by="window_begin")
+    return trips
 
 
-def write_affected_links(spark: SparkSession, tables_dir: str, out: str) -> None:
+def export_links_near_points(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Link ids near closure start nodes, ascending, one per line."""
-    files.write_sorted_ids(network.export_links_near_points(spark, tables_dir), "link_id", out)
+    near = materialize(network.export_links_near_points(spark, tables_dir))
+    files.write_sorted_ids(near, "link_id", out or scratch_dir(spark, "export_links_near_points"))
+    return near
 
 
-def append_board_registry(spark: SparkSession, tables_dir: str, registry_path: str) -> None:
+def publish_board_registry(spark: SparkSession, tables_dir: str, registry_path: str | None = None) -> DataFrame:
     """Append boards for closed streets that have none to the registry table at ``registry_path``."""
-    append_resources(alerts.publish_board_registry(spark, tables_dir).persist(), registry_path)
+    new = materialize(alerts.publish_board_registry(spark, tables_dir))
+    append_resources(new, registry_path or scratch_dir(spark, "publish_board_registry"))
+    return new
 
 
-def append_vehicle_registry(spark: SparkSession, tables_dir: str, registry_path: str) -> None:
+def register_new_vehicles(spark: SparkSession, tables_dir: str, registry_path: str | None = None) -> DataFrame:
     """Insert vehicles seen in pings and absent from the registry, as active cars."""
-    append_resources(alerts.register_new_vehicles(spark, tables_dir).persist(), registry_path)
+    new = materialize(alerts.register_new_vehicles(spark, tables_dir))
+    append_resources(new, registry_path or scratch_dir(spark, "register_new_vehicles"))
+    return new
 
 
-def write_scenario_comparison(spark: SparkSession, tables_dir: str, out: str) -> None:
-    """Labelled arrivals partitioned by scenario, the comparison means, and bootstrap intervals."""
+def compare_scenario_outcomes(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Labelled arrivals partitioned by scenario, the comparison means, and bootstrap intervals; returns the means."""
+    out = out or scratch_dir(spark, "compare_scenario_outcomes")
     evaluation.read_arrivals(spark, tables_dir).write.mode("overwrite").partitionBy("scenario") \
         .parquet(f"{out}/arrivals")
-    arr = spark.read.parquet(f"{out}/arrivals")
+    arr = spark.read.schema("scenario string, round_no int, duration bigint, distance double, trip_id string").parquet(f"{out}/arrivals")
     compare_outcomes(arr).write.mode("overwrite").parquet(f"{out}/means")
     bootstrap_intervals(arr).write.mode("overwrite").parquet(f"{out}/intervals")
+    return spark.read.parquet(f"{out}/means")
 
 
-def write_timing_report(spark: SparkSession, tables_dir: str, out: str, rounds: list[int] | None = None) -> None:
-    """Delivery timing rows with their class, the gap histogram and the gap density curve."""
-    d = deliveries.deliveries(spark, tables_dir, rounds)
-    timing = dl.timing_report(d).persist()
-    timing.write.mode("overwrite").parquet(f"{out}/timing")
+def delivery_timing_report(spark: SparkSession, tables_dir: str, out: str | None = None, rounds: list[int] | None = None) -> DataFrame:
+    """Delivery timing rows with their class, the gap histogram and the gap density curve; returns the rows."""
+    out = out or scratch_dir(spark, "delivery_timing_report")
+    deliveries.delivery_timing_report(spark, tables_dir, rounds).write.mode("overwrite").parquet(f"{out}/timing")
+    timing = spark.read.parquet(f"{out}/timing")
     gaps = timing.filter(F.col("gap_us").isNotNull())
     dl.histogram(gaps, "gap_us").write.mode("overwrite").parquet(f"{out}/histogram")
     dl.kernel_density(gaps, "gap_us").write.mode("overwrite").parquet(f"{out}/density")
-    timing.unpersist()
+    return timing
 
 
 def write_od_summary(spark: SparkSession, tables_dir: str, out: str) -> None:
@@ -91,15 +121,16 @@ def write_od_summary(spark: SparkSession, tables_dir: str, out: str) -> None:
 
 
 JOBS = {
-    "model": write_threshold_model,
-    "network": write_road_network,
-    "closures": write_street_closures,
-    "demand": write_trip_demand,
-    "trip-windows": write_trip_windows,
-    "affected-links": write_affected_links,
-    "register-boards": append_board_registry,
-    "register-vehicles": append_vehicle_registry,
-    "scenarios": write_scenario_comparison,
-    "timing": write_timing_report,
+    "model": train_link_thresholds,
+    "network": build_road_network,
+    "area": extract_area,
+    "closures": build_street_closures,
+    "demand": build_trip_demand,
+    "trip-windows": export_trip_windows,
+    "affected-links": export_links_near_points,
+    "register-boards": publish_board_registry,
+    "register-vehicles": register_new_vehicles,
+    "scenarios": compare_scenario_outcomes,
+    "timing": delivery_timing_report,
     "od-summary": write_od_summary,
 }

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadpulse import schemas
+from roadpulse.session import cut_lineage
 
 _ATTR = "_"
 
@@ -154,8 +155,9 @@ def write_sorted_ids(ids: DataFrame, column: str, path: str) -> None:
 def write_network(nodes: DataFrame, links: DataFrame, path: str) -> None:
     """One network document: a ``nodes`` section (id, lat, lon) then a ``links`` section.
 
-    Lines carry a section and an order key and are globally sorted; the single
-    output file is the document.
+    Lines carry a section and an order key. They are formatted and sorted in
+    parallel and stored in that order; the task that writes the document copies
+    finished lines only.
     """
     node_line = F.format_string('    <node id="%d" lat="%s" lon="%s"/>', F.col("node_id"),
                                 F.col("lat").cast("string"), F.col("lon").cast("string"))
@@ -173,5 +175,5 @@ def write_network(nodes: DataFrame, links: DataFrame, path: str) -> None:
     body = (nodes.select(F.lit(2).alias("section"), F.col("node_id").alias("key"), node_line.alias("value"))
             .unionByName(links.select(F.lit(5).alias("section"), F.col("link_id").alias("key"),
                                       link_line.alias("value"))))
-    doc = frame.unionByName(body).orderBy("section", "key")
+    doc = cut_lineage(frame.unionByName(body).orderBy("section", "key"))
     doc.coalesce(1).select("value").write.mode("overwrite").text(path)

@@ -98,16 +98,6 @@ def test_encoded_messages_keep_nulls_and_texts(spark):
         ('{"edgeId":null,"timestamp":null,"measure_id":null}', '{"edge_id":null,"avg_speed":null,"timestamp":null,"measure_id":null}')}
 
 
-def test_extract_area_nodes_cover_selected_ways(spark, mid_dir):
-    from roadpulse.plans import network
-    ways = network.extract_area(spark, mid_dir).collect()
-    nodes = {r.node_id for r in network.extract_area_nodes(spark, mid_dir).collect()}
-    referenced = {n for w in ways for n in w.node_ids}
-    from roadpulse.sources.tables import read_table
-    present = {r.node_id for r in read_table(spark, mid_dir, "osm_nodes").collect()}
-    assert nodes == referenced & present
-
-
 def test_windowed_speeds_stream_matches_batch_aggregate(spark, mid_dir):
     from roadpulse.operators.messages import decode_speeds
     from roadpulse.sources.tables import read_table

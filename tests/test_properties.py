@@ -1,5 +1,6 @@
 """Property checks with generated inputs (all rows are made up by the generators)."""
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -54,3 +55,23 @@ def test_radius_join_equals_cross_join(spark, probes, boards, radius):
     brute = p.crossJoin(b).filter(
         haversine_m(F.col("lat"), F.col("lon"), F.col("board_lat"), F.col("board_lon")) <= radius)
     assert got == sorted(map(tuple, brute.select("pid", "board_uuid").collect()))
+
+
+def test_quantiles_of_any_column(spark):
+    """Against numpy: few and many distinct values, huge and tiny ones, one row, only nulls; in many ranges."""
+    import numpy as np
+
+    from roadpulse.functions.stats import exact_quantiles
+    r = np.random.default_rng(1)
+    columns = {"spread": r.normal(size=3000) * 10.0 ** r.integers(-9, 300, 3000), "few": r.integers(0, 4, 2000).astype(float),
+               "one": np.array([7.5]), "two": np.array([1.0, 2.0]), "none": np.array([])}
+    rows = [(c, float(v)) for c, values in columns.items() for v in values] + [("none", None), ("few", None)]
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = exact_quantiles(spark.createDataFrame(rows, "c string, v double"), "c", "v", probs).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert {(r.c, r.p): r.value for r in got} == {
+        (c, p): pytest.approx(np.quantile(values, p)) for c, values in columns.items() if len(values) for p in probs}
