@@ -79,7 +79,7 @@ def _chunks(batches):
                                               pa.array(stops - starts - OVERLAP)], names=["lang", "chunk", "n"])
 
 
-def _pair_slots(hashes: np.ndarray, lang: np.ndarray) -> np.ndarray:
+def _slots_of(hashes: np.ndarray, lang: np.ndarray) -> np.ndarray:
     return (texthash.mix(hashes ^ lang) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
@@ -89,11 +89,11 @@ def _lang_hashes(langs: pa.Array) -> np.ndarray:
                      for x in coded.dictionary.to_pylist()], dtype=np.uint64)[coded.indices.to_numpy()]
 
 
-def _phrases(sizes, frequent_pairs=None):
+def _phrases(sizes, frequent=None, parts=1):
     """Counts the phrases of the given numbers of words, once in each chunk, times the chunk's occurrences.
 
-    With ``frequent_pairs``, the bits of all pairs that are frequent enough,
-    phrases with another pair in them are left out.
+    With ``frequent``, the bits of all words (``parts`` is 1) or pairs (2) that are
+    frequent enough, phrases that hold another one are left out.
     """
     def run(batches):
         codes, powers = texthash.byte_codes(), texthash.Powers()
@@ -109,10 +109,11 @@ def _phrases(sizes, frequent_pairs=None):
                 prefix, lang = texts.prefix(codes), lang_hashes[first + chunk]
                 joined = texts.data[stop] == 32     # the next word is in the same piece
                 joined[index[1:] - 1] = False
-                if frequent_pairs is not None:
+                if frequent is not None:
                     near = np.flatnonzero(joined)
-                    slots = _pair_slots(texts.word_hashes(prefix, begin[near], stop[near + 1]), lang[near])
-                    joined[near] = frequent_pairs.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1
+                    for last in (near, near + 1) if parts == 1 else (near + 1,):
+                        slots = _slots_of(texts.word_hashes(prefix, begin[last - parts + 1], stop[last]), lang[near])
+                        joined[near] &= (frequent.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
                 for size in sizes:
                     at = np.flatnonzero(own & (stop > begin))
                     for k in range(size - 1):
@@ -135,12 +136,12 @@ def _slots(batches):
         for first, texts in texthash.text_slices(batch.column(1), powers):
             found = texts.word_hashes(texts.prefix(codes), texts.starts[:-1], texts.starts[1:])
             # Spark's bitmaps count from 1.
-            yield pa.RecordBatch.from_arrays([pa.array(_pair_slots(found, lang[first:first + len(texts)]) + 1)], names=["slot"])
+            yield pa.RecordBatch.from_arrays([pa.array(_slots_of(found, lang[first:first + len(texts)]) + 1)], names=["slot"])
 
 
-def _pair_filter(pairs: DataFrame) -> np.ndarray:
-    """Bits of all (lang, phrase) pairs, in a table of fixed size."""
-    slots = pairs.select("lang", "phrase").mapInArrow(_slots, "slot long")
+def _filter(phrases: DataFrame) -> np.ndarray:
+    """Bits of all ``phrases`` (lang, phrase), in a table of fixed size."""
+    slots = phrases.select("lang", "phrase").mapInArrow(_slots, "slot long")
     parts = slots.groupBy(F.expr("bitmap_bucket_number(slot)").alias("part")).agg(
         F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits")).collect()
     table = np.zeros(1 << FILTER_BITS - 3, dtype=np.uint8)
@@ -159,10 +160,12 @@ def count_phrases(documents: DataFrame, least: int) -> tuple[DataFrame, DataFram
     texts = chunks.where("chunk is not null")
     schema = "lang string, words int, phrase string, n long"
     frequent = lambda rows: materialize(total(rows, "lang", "words", "phrase").where(F.col("n") >= least))
-    short = frequent(texts.mapInArrow(_phrases([1, 2]), schema))
-    bits = documents.sparkSession.sparkContext.broadcast(_pair_filter(short.where("words = 2")))
-    long = frequent(texts.mapInArrow(_phrases([3, 4], bits), schema))
-    return short.union(long), chunks.where("chunk is null").select("lang", F.col("n").alias("n_words"))
+    send = documents.sparkSession.sparkContext.broadcast
+    # A phrase is at most as frequent as any part of it, so each pass counts only what the one before leaves open.
+    words = frequent(texts.mapInArrow(_phrases([1]), schema))
+    pairs = frequent(texts.mapInArrow(_phrases([2], send(_filter(words)), 1), schema))
+    longer = frequent(texts.mapInArrow(_phrases([3, 4], send(_filter(pairs)), 2), schema))
+    return words.union(pairs).union(longer), chunks.where("chunk is null").select("lang", F.col("n").alias("n_words"))
 
 
 def collocations(documents: DataFrame, least: int = 30, best: int = 2000, inside: int = 80) -> DataFrame:
