@@ -49,3 +49,19 @@ def history_rejects(history: DataFrame, links: DataFrame) -> DataFrame:
 def distinct_entries(entries: DataFrame) -> DataFrame:
     """Identical (vehicle, tick, link) entries count once; the entry's date is kept."""
     return entries.groupBy("vehicle_id", "tick", "link_id").agg(F.min("date").alias("date"))
+
+
+def location_documents(pings: DataFrame) -> DataFrame:
+    """Live pings (vehicle_id, tick, link_id, received_at) as the nested documents that ``flatten_history`` reads.
+
+    One document per vehicle and UTC date, with one entry per distinct tick and
+    link, in that order. Copies collapse before documents are built, so a
+    document holds at most what a vehicle can report in a day.
+    """
+    zone = pings.sparkSession.conf.get("spark.sql.session.timeZone")
+    date = F.date_format(F.to_utc_timestamp("received_at", zone), "yyyy-MM-dd").alias("date")
+    entries = pings.select(F.col("vehicle_id").alias("uuid"), date, "tick", "link_id").distinct()
+    days = entries.groupBy("uuid", "date").agg(F.array_sort(F.collect_list(F.struct("tick", "link_id"))).alias("entries"))
+    located = F.transform("entries", lambda e: F.struct(F.col("date").alias("date"), e["link_id"].cast("double").alias("nodeID"),
+                                                        e["tick"].cast("string").alias("tick")))
+    return days.select("uuid", "date", F.struct(located.alias("current_location")).alias("capabilities"))

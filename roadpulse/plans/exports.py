@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from roadpulse.operators import deliveries as dl
 from roadpulse.operators.alerts import append_resources
 from roadpulse.operators.evaluation import bootstrap_intervals, compare_outcomes
-from roadpulse.plans import alerts, deliveries, demand, evaluation, network, training
-from roadpulse.plans.common import materialize
+from roadpulse.operators.history import location_documents
+from roadpulse.plans import alerts, deliveries, demand, evaluation, network, traffic, training
+from roadpulse.plans.common import materialize, ping_points
 from roadpulse.session import scratch_dir
 from roadpulse.sources import files
 
@@ -114,6 +115,14 @@ def delivery_timing_report(spark: SparkSession, tables_dir: str, out: str | None
     return timing
 
 
+def archive_vehicle_history(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Live pings as a ``location_history`` table that training can read, with unusable pings set aside."""
+    out = out or scratch_dir(spark, "archive_vehicle_history")
+    location_documents(ping_points(spark, tables_dir)).write.mode("overwrite").parquet(f"{out}/location_history.parquet")
+    traffic.ping_message_rejects(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/rejects")
+    return spark.read.parquet(f"{out}/location_history.parquet")
+
+
 def write_od_summary(spark: SparkSession, tables_dir: str, out: str) -> None:
     """The demand's OD matrix and destination list."""
     demand.od_matrix(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/od_matrix")
@@ -132,5 +141,6 @@ JOBS = {
     "register-vehicles": register_new_vehicles,
     "scenarios": compare_scenario_outcomes,
     "timing": delivery_timing_report,
+    "history": archive_vehicle_history,
     "od-summary": write_od_summary,
 }

@@ -2,7 +2,8 @@
 
 import os
 
-from roadpulse.plans import exports, training
+from roadpulse.plans import exports, traffic, training
+from roadpulse.plans.common import ping_points
 from roadpulse.sources import files
 from roadpulse.sources.tables import read_table
 
@@ -59,6 +60,18 @@ def test_comparison_and_timing(spark, small_dir, tmp_out):
     assert some and all(whole[r.round_no, r.measure_id] == r for r in some) and {r.round_no for r in some} == {1, 3}
 
 
+def test_archived_pings_read_as_history(spark, small_dir, tmp_out):
+    documents = exports.archive_vehicle_history(spark, small_dir, tmp_out).collect()
+    pings = ping_points(spark, small_dir).collect()
+    want = {(p.vehicle_id, p.received_at.strftime("%Y-%m-%d"), p.tick, p.link_id) for p in pings}
+    flat = [(r.vehicle_id, r.date, r.tick, r.link_id) for r in training.flatten_history_query(spark, tmp_out).collect()]
+    assert sorted(flat) == sorted(want) and len(documents) == len({w[:2] for w in want})
+    for d in documents:
+        entries = [(int(e.tick), e.nodeID) for e in d.capabilities.current_location]
+        assert entries == sorted(entries) and all(e.date == d.date for e in d.capabilities.current_location)
+    assert spark.read.parquet(tmp_out + "/rejects").count() == traffic.ping_message_rejects(spark, small_dir).count() > 0
+
+
 def test_demand_summary(spark, small_dir, tmp_out):
     exports.write_od_summary(spark, small_dir, tmp_out)
     matrix, ends = spark.read.parquet(tmp_out + "/od_matrix"), spark.read.parquet(tmp_out + "/destinations")
