@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,13 @@ RAW = frozenset("script style textarea title".split())
 ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"},
         "th": {"td", "th", "p"}, "option": {"option"}, "body": {"head"}}
 WALLS = frozenset("ul ol dl table div article section main body aside nav header footer form".split())
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-ATTRIBUTE = re.compile(r"""(class|id|role|hidden|style|aria-label|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)", re.S)
+# The rest of a tag. As in browsers, quotes count only at the start of a value; a value that never ends takes the rest of the page.
+REST = re.compile(r"""((?>[^>=]+|=\s*+(?>"[^"]*"|'[^']*'|(?!["'])[^\s>]*))*+)>""")
+ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+NAMING = frozenset(["class", "id", "role", "aria-label"])
+INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+PARAGRAPH, LIGHT = frozenset(["p"]), INLINE | {"p", "li"}
 TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Words in class, id, role and label attributes that speak against and for main text.
 AGAINST = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs byline comment comments complementary "
@@ -39,7 +45,7 @@ FOR = frozenset("article body content entry main post story text".split())
 BAD_TAGS = frozenset("nav footer aside form header menu dialog".split())
 GOOD_TAGS = frozenset("article main section".split())
 FEATURES = ["bad_tag", "good_tag", "against", "for", "log_text", "link_share", "tag_density", "depth", "sibling_share", "siblings",
-            "prose_share", "inside_article", "heading"]
+            "prose_share", "inside_article", "heading", "page_share", "holds_article", "holds_title", "holds_surroundings", "form"]
 MONOTONE = {0: -1, 2: -1}
 PAGES_AT_ONCE = 256
 # Natural logarithm of 2: elements are chosen from a chance of one half.
@@ -47,61 +53,89 @@ LEAST_CHANCE = 0.6931
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "attributes", "chars", "linked", "marks", "tags")
+    __slots__ = ("tag", "parent", "block", "children", "attributes", "words", "hidden", "chars", "linked", "marks", "tags")
 
     def __init__(self, tag: str, parent: Node | None, attributes: str) -> None:
         self.tag, self.parent, self.attributes = tag, parent, attributes
         self.children: list[Node | str] = []
         self.chars = self.linked = self.marks = self.tags = 0
+        self.block: Node | None = None      # the nearest element around it that isn't inline
+        self.words, self.hidden = frozenset(), tag in HIDDEN
+        if attributes and not self.hidden:
+            found = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)}
+            self.hidden = "hidden" in found or bool(INVISIBLE.search(found.get("style", "")))
+            # Names on the page as a whole tell about its layout, not about its text.
+            if tag not in ("html", "body"):
+                self.words = frozenset(w.lower() for k in NAMING & found.keys() for w in TOKEN.findall(found[k]))
 
 
 def parse(page: str) -> Node:
     """The element tree of a page, with text as strings. Unclosed elements end where their parent does."""
     root = node = Node("", None, "")
-    at, low = 0, None
+    at, low, opened = 0, None, Counter()
+
+    def leave(last: Node) -> Node:
+        """Close all elements up to ``last``."""
+        up = node
+        while up is not last.parent:
+            opened[up.tag] -= 1
+            up = up.parent
+        return up
+
     while found := TAG.search(page, at):
         if found.start() > at:
             node.children.append(page[at:found.start()])
         at = found.end()
-        closing, tag, rest = found.groups()
+        closing, tag = found.groups()
         if not tag:
             continue
-        tag = tag.lower()
+        if not (rest := REST.match(page, at)):
+            return root
+        at, tag, rest = rest.end(), tag.lower(), rest[1]
         if closing:
-            up = node
-            while up.parent and up.tag != tag and not (tag in INLINE | {"p", "li"} and up.tag in WALLS):
-                up = up.parent
-            if up.parent and up.tag == tag:
-                node = up.parent
+            if opened[tag]:
+                up = node
+                while up.parent and up.tag != tag and not (tag in LIGHT and up.tag in WALLS):
+                    up = up.parent
+                if up.parent and up.tag == tag:
+                    node = leave(up)
             continue
-        ends = ENDS.get(tag, ()) if tag in ENDS else () if tag in INLINE else {"p"}
-        up = node
-        while up.parent and up.tag not in WALLS:
-            if up.tag in ends:
-                node = up.parent
-            up = up.parent
+        ends = ENDS.get(tag, ()) if tag in ENDS else () if tag in INLINE else PARAGRAPH
+        if left := sum(opened[t] for t in ends):
+            up, last = node, None
+            while left and up.parent and up.tag not in WALLS:
+                if up.tag in ends:
+                    last, left = up, left - 1
+                up = up.parent
+            if last:
+                node = leave(last)
         child = Node(tag, node, rest)
         node.children.append(child)
         if tag in RAW:
             low = low or page.lower()
-            end = low.find(f"</{tag}", at)
+            end, first = low.find(f"</{tag}", at), at
             at = len(page) if end < 0 else end
             if tag not in HIDDEN:
-                child.children.append(page[found.end():at])
+                child.children.append(page[first:at])
         if tag not in VOID and not rest.endswith("/"):
             node = child
+            opened[tag] += 1
     if at < len(page):
         node.children.append(page[at:])
     return root
 
 
 def elements(root: Node) -> list[Node]:
-    """Visible block elements in page order, with the text statistics of their subtrees filled in."""
+    """Visible block elements with text, in page order, with the text statistics of their subtrees filled in."""
     found, todo = [], [root]
     while todo:
         node = todo.pop()
         found.append(node)
-        todo.extend(c for c in reversed(node.children) if isinstance(c, Node) and c.tag not in HIDDEN)
+        around = node.block if node.tag in INLINE else node
+        for child in reversed(node.children):
+            if isinstance(child, Node) and not child.hidden:
+                child.block = around
+                todo.append(child)
     for node in reversed(found):
         node.tags += 1
         for text in node.children:
@@ -112,24 +146,29 @@ def elements(root: Node) -> list[Node]:
             node.linked = node.chars
         if up := node.parent:
             up.chars, up.linked, up.marks, up.tags = up.chars + node.chars, up.linked + node.linked, up.marks + node.marks, up.tags + node.tags
-    return [n for n in found if n.tag not in INLINE]
+    return [n for n in found if n.chars and n.tag not in INLINE]
 
 
 def features(nodes: list[Node]) -> np.ndarray:
     """FEATURES of each element."""
-    rows, depth, inside = [], {}, {}
+    rows, depth, inside, held = [], {}, {}, {id(n): [False, False, 0] for n in nodes}
+    for node in reversed(nodes):
+        own, up = held[id(node)], node.block
+        if up is not None:
+            around, off = held[id(up)], len(node.words & AGAINST)
+            around[0] |= own[0] or node.tag in ("article", "main") or bool(node.words & FOR) and not off
+            around[1] |= own[1] or node.tag == "h1"
+            around[2] += own[2] + (node.tag in BAD_TAGS or off > 0)
     for node in nodes:
-        up = node.parent
-        while up is not None and id(up) not in depth:
-            up = up.parent
+        up = node.block
         depth[id(node)] = depth[id(up)] + 1 if up else 0
-        words = {w.lower() for found in ATTRIBUTE.finditer(node.attributes) for w in TOKEN.findall("".join(found.groups("")[1:]))} \
-            if node.attributes else frozenset()
         inside[id(node)] = bool(up and inside[id(up)]) or node.tag in ("article", "main")
         chars = max(node.chars, 1)
-        rows.append((node.tag in BAD_TAGS, node.tag in GOOD_TAGS, len(words & AGAINST), len(words & FOR), np.log1p(node.chars),
+        article, title, surroundings = held[id(node)]
+        rows.append((node.tag in BAD_TAGS and node.tag != "form", node.tag in GOOD_TAGS, len(node.words & AGAINST), len(node.words & FOR), np.log1p(node.chars),
                      node.linked / chars, node.tags / chars, depth[id(node)], node.chars / max(up.chars, 1) if up else 1,
-                     len(up.children) if up else 1, node.marks / chars, inside[id(node)], node.tag in ("h1", "h2", "h3", "h4", "h5", "h6")))
+                     len(up.children) if up else 1, node.marks / chars, inside[id(node)], node.tag in ("h1", "h2", "h3", "h4", "h5", "h6"),
+                     node.chars / max(nodes[0].chars, 1), article, title, min(surroundings, 5), node.tag == "form"))
     return np.array(rows, dtype=np.float64).reshape(-1, len(FEATURES))
 
 
@@ -142,9 +181,7 @@ def consistent(nodes: list[Node], score: np.ndarray) -> set[int]:
     """
     chance, chosen = {}, set()
     for node, own in zip(nodes, (-np.logaddexp(0, -score)).tolist()):
-        up = node.parent
-        while up is not None and id(up) not in chance:
-            up = up.parent
+        up = node.block
         chance[id(node)] = total = own + (chance[id(up)] if up else 0.0)
         if total > -LEAST_CHANCE:
             chosen.add(id(node))
@@ -164,7 +201,7 @@ def blocks(root: Node, known: set[int], chosen: set[int]) -> list[str]:
             parts = []
         elif item.tag == "br":
             parts.append(" ")
-        if isinstance(item, Node) and item.tag not in HIDDEN and (id(item) not in known or id(item) in chosen):
+        if isinstance(item, Node) and not item.hidden and (id(item) not in known or id(item) in chosen):
             if item.tag not in INLINE:
                 todo.append(None)
             todo.extend(reversed(item.children))
@@ -198,7 +235,9 @@ def sample_page(chance: random.Random) -> str:
         tag, attributes = chance.choice([
             (chance.choice(sorted(BAD_TAGS)), ""), ("div", f' class="{name}"'), ("div", f' id="{name}-{word()}"'),
             ("section", f' class="{word()} {name}"'), ("ul", f' class="{name}"'), ("p", f' class="{name}"')])
-        inner = chance.choice([lambda: links(chance.randint(2, 9), "li"), lambda: words(chance.randint(2, 12)), prose,
+        card = lambda: f"<article><h3><a href='/z'>{words(4)}</a></h3><p>{words(9)}</p></article>"
+        inner = chance.choice([lambda: links(chance.randint(1, 9), chance.choice(["li", "span"])), lambda: words(chance.randint(2, 12)), prose,
+                               lambda: "".join(card() for _ in range(chance.randint(2, 6))),
                                lambda: "".join(f"<p>{prose()}</p>" for _ in range(chance.randint(1, 5)))])()
         return f"<{tag}{attributes} drop>{inner}</{tag}>"
 
@@ -210,10 +249,21 @@ def sample_page(chance: random.Random) -> str:
         text.insert(chance.randint(0, len(text)), off())
     around = [off() for _ in range(chance.randint(1, 6))]
     where = chance.randint(0, len(around))
-    tag, attributes = chance.choice([("article", ""), ("article", ""), ("main", ""), ("div", f' class="{chance.choice(sorted(FOR))}"'), ("div", "")])
-    around.insert(where, f"<{tag}{attributes} keep>{''.join(text)}</{tag}>")
+    bad, good = (lambda: chance.choice(sorted(AGAINST))), chance.choice(sorted(FOR))
+    tag, attributes = chance.choice([("article", ""), ("article", ""), ("main", ""), ("div", f' class="{good}"'), ("div", ""),
+                                     ("article", f' class="{good} tag-{bad()} {word()}-{bad()}"'), ("div", f' class="{good} tag-{bad()}"')])
+    article = f"<{tag}{attributes} keep>{''.join(text)}</{tag}>"
+    if "<h1" in article and chance.random() < 0.3:
+        # A title tells an article from what the name would say.
+        article = chance.choice([f"<form id='{word()}Form' keep>{article}</form>", f"<div class='tag-{bad()}' keep>{''.join(text)}</div>"])
+    around.insert(where, article)
+    # Elements around article and surroundings alike; their names often tell of the latter.
     body = "".join(around)
-    return f"<html keep><body keep>{f'<div keep>{body}</div>' if chance.random() < 0.4 else body}</body></html>"
+    for _ in range(chance.choice([0, 0, 1, 1, 2])):
+        outer, names = chance.choice([("div", ""), ("div", f' class="{good}-with-{bad()}"'), ("div", f' class="has-{bad()} {word()}"'),
+                                      ("form", f' id="{word()}"'), ("div", f' id="{word()}-{bad()}"')])
+        body = f"<{outer}{names} keep>{body}</{outer}>"
+    return f"<html keep><body keep>{body}</body></html>"
 
 
 def train_extractor(pages: int = 600, seed: int = 7) -> Trees:

@@ -22,6 +22,7 @@ from roadpulse.llm.search import build_index, rank_documents
 from roadpulse.llm.sharding import ROW_BYTES, write_shards
 from roadpulse.llm.url_filters import filter_urls, rule_table
 from roadpulse.llm.warc import read_archives, write_archives
+from roadpulse.plans.common import materialize
 from roadpulse.session import scratch_dir
 from roadpulse.sources.tables import table_path
 
@@ -89,8 +90,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archives every page and reads the archives back; a revisit has the size of the response it refers to."""
     folder = scratch_dir(spark, "archives")
     write_archives(_table(spark, tables_dir, "pages"), folder)
-    records = read_archives(spark, folder).select(
-        "page_id", F.length("payload").cast("long").alias("own_bytes"), "payload_digest", "record_type", "refers_to")
+    # Stored without the payloads, as sizes of responses are looked up for the revisits.
+    records = materialize(read_archives(spark, folder).select(
+        "page_id", F.length("payload").cast("long").alias("own_bytes"), "payload_digest", "record_type", "refers_to"))
     stored = records.where("record_type = 'response'").select(
         F.col("payload_digest"), F.col("own_bytes").alias("stored_bytes")).distinct()
     return records.join(stored, "payload_digest").select(

@@ -14,7 +14,9 @@ from roadpulse.operators.components import connected_components
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
-REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent\s*=\s*["']?[^"'>]*\burl\s*=\s*([^"'\s>]+)"""
+REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent\s*=\s*["']?[^"'>]*\burl\s*=\s*["']?([^"'\s>]+)"""
+# Character references of signs that have a meaning in URLs.
+REFERENCES = {"&": "amp|#38|#x26", "/": "sol|#47|#x2f", ":": "colon|#58|#x3a", "?": "quest|#63|#x3f", "=": "equals|#61|#x3d"}
 
 
 def host_of(url: Column) -> Column:
@@ -31,11 +33,33 @@ def address(url: Column) -> Column:
     return F.when(F.instr(url, "://") > 0, F.concat(host_of(url), F.regexp_replace(path_of(url), "/+$", ""), query))
 
 
+def without_dots(path: Column) -> Column:
+    """A path whose segments ``.`` and ``..`` are carried out."""
+    last = F.element_at(F.split(path, "/"), -1)
+    kept = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), lambda kept, part: F.when(part == ".", kept).when(
+        part == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))).otherwise(F.concat(kept, F.array(part))))
+    return F.concat(F.array_join(kept, "/"), F.when(last.isin(".", ".."), "/").otherwise(""))
+
+
+def resolved(link: Column, page: Column) -> Column:
+    """The full URL of a link as it stands in the html of the page with the URL ``page``."""
+    for sign, names in REFERENCES.items():
+        link = F.regexp_replace(link, f"(?i)&(?:{names});", sign)
+    scheme, site = F.regexp_extract(page, r"^([^:/?#]+:)//", 1), F.regexp_extract(page, r"^([^:/?#]+://[^/?#]*)", 1)
+    folder = F.regexp_extract(path_of(page), "^(.*/)", 1)
+    folder = F.when(folder == "", "/").otherwise(folder)
+    path, rest = F.regexp_extract(link, r"^([^?#]*)", 1), F.regexp_extract(link, r"^[^?#]*(.*)$", 1)
+    return (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link).when(link.startswith("//"), F.concat(scheme, link))
+            .when(link.startswith("/"), F.concat(site, without_dots(path), rest))
+            .when(path == "", F.concat(site, path_of(page), rest))
+            .otherwise(F.concat(site, without_dots(F.concat(folder, path)), rest)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(a, b): the address of each page and the one it redirects to or names as canonical."""
-    found = pages.select(address(F.col("url")).alias("a"), F.explode(F.array(
-        F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))).alias("to"))
-    return found.where("to != ''").select("a", address(F.col("to")).alias("b")).where("a is not null and b is not null and a != b")
+    found = pages.select("url", F.explode(F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))).alias("to"))
+    full = found.where("to != ''").select(address(F.col("url")).alias("a"), address(resolved(F.col("to"), F.col("url"))).alias("b"))
+    return full.where("a is not null and b is not null and a != b")
 
 
 def rule_table(spark, rules: list[tuple[str, str, str]]) -> DataFrame:
@@ -51,8 +75,11 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     Without a fitting rule, a page is allowed if an alias is allowed by a rule,
     else blocked if an alias is blocked, else gets ``default``. Without
     ``://``, or for a null url, host and path are empty and only the default
-    speaks. ``rules`` has rule_verdict, rule_host and rule_path.
+    speaks. ``rules`` has rule_verdict, rule_host and rule_path; other columns of
+    both tables are ignored. Repeated rows are judged each, and repeated rules
+    change nothing.
     """
+    rules = rules.select("rule_verdict", "rule_host", "rule_path")
     urls = pages.select("page_id", "url", address(F.col("url")).alias("address"), host_of(F.col("url")).alias("host"),
                         path_of(F.col("url")).alias("path"))
     # Every suffix of a host is looked up, so the rules may be as many as the pages.

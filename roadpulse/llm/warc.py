@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 RECORD_ID = "urn:page:"
 PIECE = 1 << 20
+BLANK_LINE = b"\r\n\r\n"
 ARCHIVE_BYTES = 64 << 20
 
 
@@ -48,8 +49,12 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
 
     ``folder`` must be shared by all workers. Of pages with equal html the one
     with the largest page_id is stored, the others refer to it. A file gets its
-    name only when complete, and a repeated task writes the same names.
+    name only when complete, and a repeated task writes the same names. Pages
+    without page_id are stored too; an empty table gives an empty folder.
     """
+    session = pages.sparkSession
+    place = session._jvm.org.apache.hadoop.fs.Path(folder)
+    place.getFileSystem(session._jsc.hadoopConfiguration()).mkdirs(place)
     html = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     signed = html.withColumn("sha1", F.sha1(F.col("html").cast("binary")))
     stored = signed.groupBy("sha1").agg(F.max("page_id").alias("stored_id"))
@@ -83,32 +88,47 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
     return rows.mapInArrow(write, "archives long").agg(F.sum("archives")).first()[0] or 0
 
 
-def inflated_members(pieces: Iterable[bytes]) -> Iterator[bytes]:
-    """The inflated content of each gzip member of a file that arrives in pieces."""
-    inflater, parts = zlib.decompressobj(31), []
+def inflated(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    """The content of all gzip members of a file that arrives in pieces, about ``PIECE`` bytes at a time."""
+    inflater, begun = zlib.decompressobj(31), False
     for piece in pieces:
         while piece:
-            parts.append(inflater.decompress(piece))
-            piece = inflater.unused_data
+            begun = True
+            yield inflater.decompress(piece, PIECE)
+            piece = inflater.unconsumed_tail
             if inflater.eof:
-                yield b"".join(parts)
-                inflater, parts = zlib.decompressobj(31), []
-    if parts:
+                piece, inflater, begun = inflater.unused_data, zlib.decompressobj(31), False
+    if begun:
         raise ValueError("archive ends within a record")
 
 
 def read_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields (names in lower case) and content block of each record, framed by Content-Length."""
-    for member in inflated_members(pieces):
-        while member:
-            head, found, rest = member.partition(b"\r\n\r\n")
-            first, *lines = head.decode().split("\r\n")
-            fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-            size = int(fields.get("content-length", -1))
-            if not found or not first.startswith("WARC/") or not 0 <= size <= len(rest):
-                raise ValueError("broken record")
-            yield fields, rest[:size]
-            member = rest[size:].removeprefix(b"\r\n\r\n")
+    """Header fields (names in lower case) and content block of each record, framed by Content-Length.
+
+    At most one record and one inflated piece are held at a time.
+    """
+    held, fields, size = bytearray(), None, 0
+    for piece in inflated(pieces):
+        held += piece
+        while True:
+            if fields is None:
+                if (end := held.find(BLANK_LINE)) < 0:
+                    break
+                first, *lines = held[:end].decode().split("\r\n")
+                fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+                size = int(fields.get("content-length", -1))
+                if not first.startswith("WARC/") or size < 0:
+                    raise ValueError("broken record")
+                del held[:end + len(BLANK_LINE)]
+            if len(held) < size + len(BLANK_LINE):
+                break
+            if held[size:size + len(BLANK_LINE)] != BLANK_LINE:
+                raise ValueError("record is longer than its content length")
+            yield fields, bytes(held[:size])
+            del held[:size + len(BLANK_LINE)]
+            fields = None
+    if held or fields:
+        raise ValueError("archive ends within a record")
 
 
 def _page_number(record_id: str | None) -> int | None:

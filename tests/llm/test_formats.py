@@ -10,7 +10,7 @@ import tiktoken
 from roadpulse.llm import main_text, warc
 from roadpulse.llm.byte_bpe import PATTERN, decode_documents, encode_documents, read_ranks
 from roadpulse.llm.chat import CHAT, format_conversations, read_conversation
-from roadpulse.llm.packing import best_fit, pack_tokens
+from roadpulse.llm.packing import best_fit, pack_documents, pack_tokens
 from roadpulse.llm.url_filters import filter_urls, rule_table
 from pyspark.sql import functions as F
 
@@ -59,6 +59,29 @@ def test_packed_rows_give_documents_back(spark):
     assert {k: sum((v for _, v in sorted(parts.items())), []) for k, parts in back.items()} == documents
 
 
+def test_whole_texts_come_back_from_packed_rows(spark, ranks, monkeypatch):
+    """Blocks of few tokens, odd rows, a column whose name clashes, and an empty table."""
+    from roadpulse.llm import packing
+    monkeypatch.setattr(packing, "BLOCK_TOKENS", 50)
+    rows = [(k, t, 1) for k, t in enumerate(TEXTS)] + [(None, "no id", 2)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, tokens int")
+    names, back = {r: t for t, r in ranks.items()}, {}
+    for row in pack_documents(documents, ranks, 64).collect():
+        tokens = np.frombuffer(row.tokens, dtype="<i4")
+        for doc, offset, a, b in zip(row.doc_ids, row.offsets, row.lengths, row.lengths[1:]):
+            back.setdefault(doc, {})[offset] = b"".join(names[t] for t in tokens[a:b].tolist())
+    assert {k: b"".join(v for _, v in sorted(parts.items())).decode() for k, parts in back.items()} == {k: t for k, t, _ in rows if t}
+    assert pack_documents(documents.limit(0), ranks).count() == 0
+
+
+def test_words_crafted_to_share_a_hash(spark, ranks):
+    """Two words in Thue-Morse order, which collide under any polynomial hash modulo 2 ** 64."""
+    bits = [bin(k).count("1") % 2 for k in range(2048)]
+    text = "".join("ab"[b] for b in bits) + " " + "".join("ba"[b] for b in bits)
+    row = decode_documents(encode_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), ranks), ranks).first()
+    assert bytes(row.bytes).decode() == text
+
+
 def test_best_fit_finds_the_fullest_row():
     sizes, rows = np.array([random.Random(k).randint(1, 50) for k in range(300)]), []
     for piece in np.argsort(-sizes, kind="stable"):
@@ -97,6 +120,26 @@ def test_urls_follow_rules_and_aliases(spark):
         9: ("bad.net", "/q", "bad.net/", "block", "rule"), 10: ("other.com", "/", None, "allow", "alias")}
 
 
+def test_links_are_read_as_browsers_do(spark):
+    """Made-up pages that name a blocked address by relative, escaped and quoted links; rules with a clashing column."""
+    link = '<link rel="canonical" href="{}">'
+    pages = [(1, "https://a.com/p/q", link.format("//bad.net/x")), (2, "https://bad.net/p/q", ""), (3, "https://b.com/p/q?z", link.format("https://bad.net/x?a=1&amp;b=2")),
+             (4, "https://bad.net/x?a=1&b=2", ""), (5, "https://c.com/", """<meta http-equiv=refresh content="0; url='http://bad.net/x'">"""),
+             (6, "https://bad.net/x", ""), (7, "https://d.com/u/v/w", link.format("../t")), (8, "https://d.com/u/t", link.format("//bad.net/x")),
+             (9, "https://e.com/k", link.format("/l/./m")), (10, "http://e.com/l/m", link.format("http://bad.net/x")), (11, "https://f.com", link.format("#top"))]
+    rules = rule_table(spark, [("block", "bad.net", "/")] * 2).withColumn("path", F.lit(1)).withColumn("url", F.lit(1))
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("rule", F.lit(1))
+    got = {r.page_id: r.reason for r in filter_urls(table, rules).where("verdict = 'block'").collect()}
+    assert got == dict.fromkeys((1, 3, 5, 7, 8, 9, 10), "alias") | dict.fromkeys((2, 4, 6), "rule")
+    assert filter_urls(table.limit(0), rules).count() == 0 and filter_urls(table, rules.limit(0)).count() == len(pages)
+
+
+def test_archives_of_an_empty_table(spark, tmp_path):
+    folder = f"file://{tmp_path}/none"
+    assert warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder) == 0
+    assert warc.read_archives(spark, folder).count() == 0
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(k, f"http://x/{k}", html) for k, html in enumerate(["a", "é\r\n\r\nb", "a", "", None, "z" * 3_000_000])] + [(9, None, "a")]
     folder = f"file://{tmp_path}/archives"
@@ -132,5 +175,38 @@ def test_extraction_on_held_out_pages():
     assert main_text.extract([page, "", "plain", "<p>" * 3000], model) == ["Title\n\nSome prose, here. And more. Tom & Jérry\n\nEnd.", "", "plain", ""]
 
 
+ARTICLE = "<h1>Title</h1>" + "<p>Some prose here, with commas and more of it. It goes on.</p>" * 6
+FOOT = "<footer>Imprint</footer><nav><a href=/a>Home</a></nav>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<body><div class='content-with-sidebar'>{ARTICLE}<div class=sidebar><a href=/>x y</a></div></div>{FOOT}",
+    f"<body class='has-sidebar'><div>{ARTICLE}</div>{FOOT}",
+    f"<body><form action=/><div class=top><nav><a href=/>Menu</a></nav></div><div>{ARTICLE}</div>{FOOT}</form>",
+    f"<body><form id=pageForm><article>{ARTICLE}</article></form>{FOOT}",
+    f"<body><article class='post tag-privacy'>{ARTICLE}</article>{FOOT}",
+    f"<body><article>{ARTICLE}</article>{FOOT}".replace("<p>", "<p title=it's>"),
+    f"<body><article>{ARTICLE}<div hidden>not shown</div><p style='color: red; display: none'>nor this</p></article>{FOOT}"])
+def test_layout_names_and_hidden_parts(extractor, page):
+    """Names of the layout around an article, or on it, don't cost the article; what browsers hide is left out."""
+    assert main_text.extract([page], extractor) == ["\n\n".join(["Title"] + ["Some prose here, with commas and more of it. It goes on."] * 6)]
+
+
+@pytest.fixture(scope="module")
+def extractor():
+    return main_text.train_extractor()
+
+
+@pytest.mark.parametrize("part", ["<b>", "<div>", "<x-y>", "<p title=\"x>y ", "<p title='x>y ", "<b></i>", "<p>x"])
+def test_parsing_takes_linear_time(part):
+    import time
+    took = []
+    for size in (50_000, 400_000):
+        start = time.process_time()
+        main_text.elements(main_text.parse(part * (size // len(part))))
+        took.append(time.process_time() - start)
+    assert took[1] < 25 * max(took[0], 0.05)
+
+
 def test_ranks_come_from_the_tokenizer_folder(ranks):
     assert ranks == read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
