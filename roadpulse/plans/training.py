@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators.history import flatten_history, history_rejects
+from roadpulse.operators.model import estimate_speeds
 from roadpulse.operators.model import robust_spread as _robust_spread
 from roadpulse.operators.model import speed_profile as _speed_profile
 from roadpulse.operators.model import train_thresholds, train_thresholds_approx
-from roadpulse.plans.common import HISTORY_SPEEDS_CTE, history_speeds, history_steps, table
+from roadpulse.plans.common import HISTORY_SPEEDS_CTE, history_speeds, history_steps, materialize, table
 
 
 def flatten_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,6 +56,11 @@ def train_link_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return threshold_model(spark, tables_dir).select("link_id", "mad", "lower_threshold", "upper_threshold")
 
 
+def estimate_link_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usual speed of every street, estimated from other streets."""
+    return estimate_speeds(table(spark, tables_dir, "road_links"), materialize(threshold_model(spark, tables_dir)))
+
+
 def approx_link_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Thresholds from quantile sketches, for links too busy for exact medians."""
     m = train_thresholds_approx(history_speeds(spark, tables_dir))

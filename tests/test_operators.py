@@ -230,3 +230,30 @@ def test_union_scenarios_labels_and_keeps_repeats(spark):
     got = ev.union_scenarios({"base": a, "closed": b})
     assert sorted(map(tuple, got.select("scenario", "trip_id", "duration").collect())) == \
         [("base", "t1", 40), ("base", "t1", 40), ("closed", "t1", 50)]
+
+
+def test_speed_estimates_come_from_other_links(spark, small_dir):
+    from roadpulse.operators.model import estimate_speeds
+    from roadpulse.plans.training import estimate_link_speeds, threshold_model
+    from roadpulse.sources.tables import read_table
+    rows = estimate_link_speeds(spark, small_dir).collect()
+    links = read_table(spark, small_dir, "road_links")
+    assert len(rows) == links.count() and all(r.estimated_speed > 0 for r in rows)
+    seen = [r for r in rows if r.median_speed is not None]
+    middle = sorted(r.median_speed for r in seen)[len(seen) // 2]
+    assert sum(abs(r.estimated_speed - r.median_speed) for r in seen) < 0.6 * sum(abs(middle - r.median_speed) for r in seen)
+    # Another speed on one link changes the estimates of the others, not its own.
+    model, first = threshold_model(spark, small_dir), seen[0]
+    changed = model.withColumn("median", F.when(F.col("link_id") == first.link_id, 99.0).otherwise(F.col("median")))
+    again = {r.link_id: r.estimated_speed for r in estimate_speeds(links, changed).collect()}
+    assert again[first.link_id] == first.estimated_speed and sum(again[r.link_id] != r.estimated_speed for r in rows) == len(rows) - 1
+
+
+def test_speed_estimates_of_odd_links(spark):
+    """Made-up links: a type seen once, no free speed, and a network with one observed link."""
+    from roadpulse.operators.model import estimate_speeds
+    links = spark.createDataFrame([(1, "a", 10.0), (2, "a", 20.0), (3, "b", 10.0), (4, None, 0.0), (5, None, None)], "link_id long, type string, freespeed double")
+    seen = lambda *rows: spark.createDataFrame(list(rows), "link_id long, median double, n_speeds long")
+    got = {r.link_id: (r.n_speeds, r.estimated_speed) for r in estimate_speeds(links, seen((1, 5.0, 3))).collect()}
+    assert got == {1: (3, None), 2: (0, 10.0), 3: (0, 5.0), 4: (0, 5.0), 5: (0, 5.0)}
+    assert all(r.estimated_speed is None for r in estimate_speeds(links, seen()).collect())
