@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators import alerts as al
 from roadpulse.operators.messages import valid_anomalies
+from roadpulse.operators.sites import best_sites, warnable
 from roadpulse.plans.common import LOCATED_ANOMALIES_CTE, VALID_PINGS_CTE, haversine_sql, materialize, ping_points, table
 
 RADIUS_M = 1000.0
@@ -58,6 +59,13 @@ def drivers_warned_per_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
                              table(spark, tables_dir, "road_links"), table(spark, tables_dir, "road_nodes"))
 
 
+def plan_board_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven nodes where boards would have warned the most drivers before they ran into a closed street."""
+    covered = warnable(materialize(ping_points(spark, tables_dir)), table(spark, tables_dir, "road_links"), table(spark, tables_dir, "road_nodes"),
+                       table(spark, tables_dir, "closures"), RADIUS_M)
+    return best_sites(covered, 7)
+
+
 def anomaly_alert_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of distinct anomalies reaching at least one board, per link type and overall."""
     return al.alert_coverage(located_anomalies(spark, tables_dir), boards(spark, tables_dir),

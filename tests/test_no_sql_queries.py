@@ -120,3 +120,46 @@ SELECT d.name, d.origin, d.destination, d.link_origin, 1 AS count, d.start - 288
 FROM demand d, range(d.count)"""
     got = demand.build_trip_demand(spark, mid_dir).drop("uuid")
     assert not compare(got, duckdb_tables(mid_dir), sql)
+
+
+def test_board_sites_match_a_plain_search(spark, mid_dir):
+    """Every arrival against every closure and every other arrival of the vehicle, in plain Python."""
+    import math
+    from collections import defaultdict
+
+    from roadpulse.plans.common import ping_points
+    from roadpulse.sources.tables import read_table
+    rows = lambda name: read_table(spark, mid_dir, name).collect()
+    where, links = {n.node_id: (n.lat, n.lon) for n in rows("road_nodes")}, {r.link_id: r for r in rows("road_links")}
+    shut = defaultdict(set)
+    for c in rows("closures"):
+        if c.type == "close_street":
+            shut[c.from_node, c.to_node].add((c.start_tick, c.start_tick + c.duration))
+
+    def metres(a, b):
+        (lat1, lon1), (lat2, lon2) = ([math.radians(x) for x in where[n]] for n in (a, b))
+        h = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
+        return 2 * 6371008.8 * math.asin(math.sqrt(h))
+
+    reports, warned = defaultdict(set), defaultdict(set)
+    for p in ping_points(spark, mid_dir).collect():
+        if p.link_id in links:
+            reports[p.vehicle_id].add((p.tick, p.link_id))
+    for vehicle, seen in reports.items():
+        for t, link in seen:
+            start = links[link].from_node
+            for begin, end in shut.get((start, links[link].to_node), ()):
+                if begin <= t < end:
+                    for u, other in seen:
+                        n = links[other].to_node
+                        if begin <= u < t and n != start and n in where and start in where and metres(n, start) <= 1000:
+                            warned[n].add((vehicle, link))
+    want, done = [], set()
+    for rank in range(1, 8):
+        best = max(warned, key=lambda n: (len(warned[n] - done), -n), default=None)
+        if best is None or not warned[best] - done:
+            break
+        new = len(warned[best] - done)
+        done |= warned[best]
+        want.append((rank, best, new, len(done)))
+    assert want and [tuple(r) for r in alerts.plan_board_sites(spark, mid_dir).orderBy("rank").collect()] == want
