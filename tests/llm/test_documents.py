@@ -214,3 +214,16 @@ def test_leaks_match_a_plain_search(spark, corpus, block_words):
     assert {r.doc_id: (r.n_words, r.n_hit, list(r["items"]), r.contaminated) for r in rows} == wanted
     assert find_leaks(frame(spark, corpus[:3]), benchmark.limit(0)).where("contaminated").count() == 0
 
+
+def test_pairs_just_above_the_threshold_are_found(spark):
+    """Made-up texts of 150 words and copies with four other words: 126 of 166 shingles are shared, a similarity of 0.759."""
+    chance, rows = random.Random(11), []
+    for k in range(1500):
+        words = [f"w{chance.randrange(5000)}" for _ in range(150)]
+        copy = list(words)
+        for at in (20, 55, 90, 125):
+            copy[at + chance.randrange(8)] = f"new{chance.random()}"
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(copy))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    linked = sum(r.doc_id % 2 == 1 and r.component_id == r.doc_id - 1 for r in found)
+    assert linked >= 1499 and all(r.component_id // 2 == r.doc_id // 2 for r in found)
