@@ -141,3 +141,22 @@ def test_collocations(spark, documents, monkeypatch, trigger, least, best):
     got = collocations.collocations(documents, least, best).collect()
     want = strongest_phrases([(r[2], r[1]) for r in made_up_documents()], least, best)
     assert want and sorted(tuple(r) for r in got) == want
+
+
+def test_phrases_are_counted_without_their_texts():
+    """Rare phrases, made up here, leave a task as numbers in few rows, not as one row of text each."""
+    np, pa = collocations.np, collocations.pa
+    chunks = [" ".join(f"w{k * 7 + i}" for i in range(7)) + "\n" * (1 + collocations.OVERLAP) for k in range(2000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * 2000), pa.array(chunks), pa.array([3] * 2000), pa.array(range(2000))], names=["lang", "chunk", "n", "id"])
+    rows = pa.Table.from_batches(collocations._count([1, 2])([batch]))
+    assert rows.num_rows <= 1 << collocations.PART_BITS
+    counts = np.concatenate([x.flatten().to_numpy() for x in rows["n"].chunks])
+    assert len(counts) == 2000 * (7 + 6) and set(counts) == {3}
+
+
+def test_keys_that_differ_in_low_bits_are_kept_apart():
+    np = collocations.np
+    keys = np.array([5, 4, 5, 1 << 63, 4, 6, 5], dtype=np.uint64)
+    found, n, ids = collocations._add_up(keys, np.arange(7), np.arange(7))
+    assert found.tolist() == [4, 5, 6, 1 << 63] and n.tolist() == [5, 8, 5, 3]
+    assert keys[ids].tolist() == found.tolist()
