@@ -249,8 +249,9 @@ def crowded_links(documents: DataFrame, texts: DataFrame, crowds: DataFrame, gro
               .select(F.xxhash64("region", F.least("part", "other"), F.greatest("part", "other")).alias("block"), "part", "node", "group"))
     undecided = materialize(blocks.join(texts.select("node", "signature"), "node").select("block", "part", "node", "group", "signature")
                             .groupBy("block").applyInArrow(_undecided, "block long, part long, node long, group long, signature binary"))
-    bodies = documents.select(F.col("doc_id").cast("long").alias("node"), "text")
-    return (bodies.join(undecided.hint("merge"), "node").select("block", "part", "group", "signature", "text")
+    # Read under the same names as in ``confirmed_links``, so that both share one shuffle of the texts.
+    bodies = documents.select(F.col("doc_id").cast("long"), "text")
+    return (bodies.join(undecided.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id").select("block", "part", "group", "signature", "text")
             .groupBy("block").applyInArrow(_confirm_block(size), "ga long, gb long"))
 
 

@@ -145,6 +145,25 @@ def test_versions_with_closer_copies_are_linked(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_confirming_links_shuffles_the_texts_once(spark, tmp_path):
+    """Links between listed pairs and those within crowded regions take their texts from the same shuffle."""
+    path = str(tmp_path / "documents")
+    frame(spark, [(k, f"a b c d e f {k}") for k in range(20)]).write.parquet(path)
+    documents = spark.read.parquet(path)
+    texts = near.sign_documents(documents).selectExpr("doc_id as node", "signature")
+    crowds = spark.range(20).selectExpr("1L as region", "id as node")
+    groups = spark.createDataFrame([(1, 0)], "vertex long, component long")
+    pairs = spark.range(19).selectExpr("id as a", "id + 1 as b")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        links = near.confirmed_links(documents, pairs).union(near.crowded_links(documents, texts, crowds, groups))
+        plan = links._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(re.findall(r"FileScan parquet \[doc_id#\d+L?,text#", plan)) == 1
+
+
 @pytest.mark.parametrize("length", [64, 100])
 def test_repeats_match_a_set_of_all_strings(spark, corpus, length):
     seen, wanted = set(), {}
